@@ -19,12 +19,14 @@ def run_sql(folder: str, query: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return [_norm(x) for x in list(v)]
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()
@@ -43,7 +45,15 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else (x if not isinstance(x, float) else round(x, 6))) for x in row)
+    def one(x):
+        if x is None:
+            return (True, "")
+        if isinstance(x, list):
+            return (False, str(x))
+        if isinstance(x, float):
+            return (False, round(x, 6))
+        return (False, x)
+    return tuple(one(x) for x in row)
 
 
 def close(a, b, rel=1e-9, abs_tol=1e-9):
@@ -51,7 +61,7 @@ def close(a, b, rel=1e-9, abs_tol=1e-9):
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if isinstance(a, list) or isinstance(b, list):
+    if hasattr(a, "__len__") and not isinstance(a, str):
         return list(a) == list(b)
     return a == b
 

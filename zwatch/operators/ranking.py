@@ -69,3 +69,13 @@ def row_numbers(df: DataFrame, order: Sequence[str], name: str = "index", partit
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
     numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
+
+
+def top_counts(rows: DataFrame, entity: str, name: str, k: int) -> DataFrame:
+    """Rows per entity, the ``k`` largest counts first; ties by entity, NULL entity last.
+
+    The count is a partial (map-side) aggregation, so a hot entity does not
+    load one task, and only k rows per task reach the final top-k.
+    """
+    counts = rows.groupBy(entity).agg(F.count(F.lit(1)).alias(name))
+    return top_k(counts, [F.col(name).desc(), F.col(entity).asc_nulls_last()], k)

@@ -15,11 +15,12 @@ from zwatch.functions.scores import percent
 from zwatch.operators.baseline import fit_baseline, fit_group_baseline, group_zscores, zscores
 from zwatch.operators.profile import profile
 from zwatch.operators.quantiles import approx_quartiles, exact_quartiles
-from zwatch.operators.ranking import top_k
+from zwatch.operators.ranking import top_counts
 from zwatch.operators.rules import holds
 from zwatch.plans import sql
 from zwatch.plans.domains import IOT, alerts, saved_baseline_row, score
 from zwatch.sources.conform import READINGS_SPEC, cast_failures, conform
+from zwatch.sources.report import report
 from zwatch.sources.tables import READINGS, read_table
 
 MEASURES = ["temperature", "humidity", "pressure"]
@@ -80,14 +81,8 @@ def iot_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def count_by_entity(rows: DataFrame, entity: str, name: str, k: int) -> DataFrame:
-    """Rows per entity, the ``k`` largest first; ties by entity, NULL entity last."""
-    counts = rows.groupBy(entity).agg(F.count(F.lit(1)).alias(name))
-    return top_k(counts, [F.col(name).desc(), F.col(entity).asc_nulls_last()], k)
-
-
 def iot_top_sensors(raw: DataFrame, k: int = 5) -> DataFrame:
-    return count_by_entity(iot_alerts(raw), "sensor_id", "alerts", k)
+    return top_counts(iot_alerts(raw), "sensor_id", "alerts", k)
 
 
 def iot_guarded_scores(raw: DataFrame) -> DataFrame:
@@ -145,7 +140,7 @@ def iot_sensor_summary(raw: DataFrame) -> DataFrame:
 
 
 def iot_sensor_ranking(raw: DataFrame, k: int = 5) -> DataFrame:
-    return count_by_entity(iot_sensor_alerts(raw), "sensor_id", "anomaly_count", k)
+    return top_counts(iot_sensor_alerts(raw), "sensor_id", "anomaly_count", k)
 
 
 def location_alerts(raw: DataFrame) -> DataFrame:
@@ -241,7 +236,9 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_readings_conform(spark: SparkSession, folder: str) -> DataFrame:
-    return readings(_raw(spark, folder))
+    raw = _raw(spark, folder)
+    report("sensor_readings cast failures", readings_cast_failures(raw))
+    return readings(raw)
 
 
 def run_iot_profile(spark: SparkSession, folder: str) -> DataFrame:
