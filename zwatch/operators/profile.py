@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 PROFILE_COLUMNS = ["column_name", "rows", "count", "mean", "stddev", "min", "max", "min_text", "max_text"]
 
 
-def profile(df: DataFrame, columns: Sequence[str], text_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per column in ``columns`` order; those in ``text_columns`` are profiled as text."""
+def profile_aggregates(columns: Sequence[str], text_columns: Sequence[str] = ()) -> list:
+    """The aggregates of a profile, to combine with others in one pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         value = F.col(c)
@@ -31,7 +31,11 @@ def profile(df: DataFrame, columns: Sequence[str], text_columns: Sequence[str] =
                 F.min(number).alias(f"_lo{i}"),
                 F.max(number).alias(f"_hi{i}"),
             ]
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def profile_rows(wide: DataFrame, columns: Sequence[str], text_columns: Sequence[str] = ()) -> DataFrame:
+    """Reshape the one-row result of ``profile_aggregates`` to one row per column."""
     null_d, null_s = F.lit(None).cast("double"), F.lit(None).cast("string")
     entries = []
     for i, c in enumerate(columns):
@@ -50,3 +54,8 @@ def profile(df: DataFrame, columns: Sequence[str], text_columns: Sequence[str] =
             )
         )
     return wide.select(F.inline(F.array(*entries)))
+
+
+def profile(df: DataFrame, columns: Sequence[str], text_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per column in ``columns`` order; those in ``text_columns`` are profiled as text."""
+    return profile_rows(df.agg(*profile_aggregates(columns, text_columns)), columns, text_columns)

@@ -9,6 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Times are written with full microsecond precision, and text keeps its
+# surrounding spaces (Spark's CSV writer trims them by default), so that
+# every value reads back exactly.
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampNTZFormat": CSV_TIME_FORMAT,
+    "timestampFormat": CSV_TIME_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headered CSV folder, replacing earlier output.
@@ -17,12 +29,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     small) result into one part, which is only sensible for reports.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a folder written by ``write_csv`` with its typed schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def save_table(df: DataFrame, name: str) -> None:
