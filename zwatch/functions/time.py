@@ -34,7 +34,7 @@ def hour_start(ts: Column | str) -> Column:
 def as_event_time(ts: Column | str) -> Column:
     """The wall-clock value read as UTC, as the ``timestamp`` type watermarks need."""
     ts = _col(ts)
-    seconds = F.second(ts).cast("decimal(8,6)")
+    seconds = F.date_part(F.lit("SECOND"), ts)
     return F.make_timestamp_ltz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), seconds, F.lit("UTC")
     )

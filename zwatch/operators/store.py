@@ -17,11 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.session import checkpoint_dir, materialize
-from zwatch.sources.io import save_table
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+from zwatch.sources.io import save_table, stored_table
 
 
 def merge_into_table(
@@ -40,8 +36,9 @@ def merge_into_table(
     columns = incoming.columns
     rest = [c for c in columns if c not in key]
     combined = incoming
-    if table_exists(spark, name):
-        combined = spark.table(name).select(*columns).unionByName(incoming)
+    stored = stored_table(spark, name)
+    if stored is not None:
+        combined = stored.select(*columns).unionByName(incoming)
     merged = combined.groupBy(*key).agg(*resolve(rest)).select(*columns)
     if not checkpoint_dir(spark):
         raise RuntimeError("merging into a table needs a shared checkpoint folder (spark.checkpoint.dir)")

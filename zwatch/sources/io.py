@@ -37,9 +37,31 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where a catalog table's files live: a fixed folder under the warehouse.
+
+    Tables are saved with an explicit location so that a session whose
+    catalog does not know the table yet (a new session on an in-memory
+    catalog) can still replace or read it.
+    """
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/zwatch_tables/{name}"
+
+
 def save_table(df: DataFrame, name: str) -> None:
     """Save as a catalog table, replacing earlier contents."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    location = table_location(df.sparkSession, name)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+
+
+def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The table by name, or from its location when the catalog does not know it; None if absent."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    try:
+        return spark.read.parquet(table_location(spark, name))
+    except Exception:
+        return None
 
 
 def load_table(spark: SparkSession, name: str) -> DataFrame:
