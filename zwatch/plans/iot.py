@@ -231,6 +231,11 @@ READINGS_CONFORM_SQL = sql.READINGS_TYPED
 
 # Entry points over a data folder.
 
+IOT_PROFILE_SQL = sql.profile_sql(sql.READINGS_TYPED, ["sensor_id", "temperature", "humidity", "pressure"], ["sensor_id"])
+
+IOT_QUARTILES_SQL = sql.quartiles_sql(sql.READINGS_TYPED, MEASURES)
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, READINGS)
 
@@ -295,3 +300,35 @@ def run_location_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return readings_dedup(_raw(spark, folder))
+
+
+def inject_anomalies(raw: DataFrame, rate: float = 0.02, shift: float = 15.0, seed: int = 42) -> DataFrame:
+    """Readings with overheating planted into a ``rate`` share of rows, labelled ``injected``."""
+    from zwatch.operators.inject import inject_shift
+
+    return inject_shift(readings(raw), "temperature", rate, shift, seed)
+
+
+def injection_recall(raw: DataFrame, rate: float = 0.02, shift: float = 15.0, seed: int = 42) -> DataFrame:
+    """Precision and recall of the temperature rule (refitted on the injected rows) against the labels."""
+    from zwatch.operators.inject import recall_report
+
+    planted = inject_anomalies(raw, rate, shift, seed)
+    scored = zscores(planted, {"temp": "temperature"})
+    return recall_report(scored.withColumn("_flagged", holds(F.col("temp_zscore") > 3)), "injected", "_flagged")
+
+
+def run_inject_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return inject_anomalies(_raw(spark, folder))
+
+
+def run_injection_recall(spark: SparkSession, folder: str) -> DataFrame:
+    return injection_recall(_raw(spark, folder))
+
+
+def run_iot_score_saved_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every domain's baseline, then score the readings against the saved table."""
+    from zwatch.plans.crossdomain import raw_tables, save_baselines
+
+    saved = save_baselines(raw_tables(spark, folder), "domain_baselines")
+    return iot_alerts_saved_baseline(_raw(spark, folder), saved)

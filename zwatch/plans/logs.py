@@ -145,6 +145,9 @@ from k join g on k.server_id is not distinct from g.gid"""
 LOGS_CONFORM_SQL = sql.LOGS_TYPED
 
 
+LOG_PROFILE_SQL = sql.profile_sql(sql.LOGS_TYPED, ["server_id", "endpoint", "status_code", "response_time_ms"], ["server_id", "endpoint"])
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LOGS_TABLE)
 

@@ -107,6 +107,11 @@ from s where qty_zscore > 3 or disc_zscore > 3 or amt_zscore > 3"""
 ORDERS_CONFORM_SQL = sql.ORDERS_TYPED
 
 
+ORDER_PROFILE_SQL = sql.profile_sql(sql.ORDERS_TYPED, ["category", "quantity", "unit_price", "discount_pct", "total_amount"], ["category"])
+
+ORDER_QUARTILES_SQL = sql.quartiles_sql(sql.ORDERS_TYPED, MEASURES)
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ORDERS_TABLE)
 

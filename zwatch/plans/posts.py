@@ -17,7 +17,7 @@ from zwatch.operators.rules import holds
 from zwatch.operators.tags import explode_tags, tag_activity, tag_activity_approx, tag_totals
 from zwatch.plans import sql
 from zwatch.plans.domains import POSTS, alerts, score
-from zwatch.sources.conform import POSTS_SPEC, cast_failures, conform
+from zwatch.sources.conform import KEEP, POSTS_SPEC, TableSpec, cast_failures, conform
 from zwatch.sources.report import report
 from zwatch.sources.tables import POSTS as POSTS_TABLE
 from zwatch.sources.tables import read_table
@@ -31,7 +31,8 @@ def posts(raw: DataFrame) -> DataFrame:
 
 def post_profile(raw: DataFrame) -> DataFrame:
     """Profile with the bot label as its raw text."""
-    typed = posts(raw).drop("is_bot").withColumn("is_bot", raw["is_bot"])
+    spec = TableSpec(POSTS_SPEC.name, tuple((c, KEEP if c == "is_bot" else k) for c, k in POSTS_SPEC.columns))
+    typed = conform(raw, spec)
     return profile(typed, ["hashtags", "likes", "retweets", "is_bot"], text_columns=["hashtags", "is_bot"])
 
 
@@ -122,6 +123,11 @@ select hashtag, count(*) posts, count(*) filter (where is_bot) bot_posts,
 POSTS_CONFORM_SQL = sql.POSTS_TYPED
 
 
+POST_PROFILE_SQL = sql.profile_sql(sql.POSTS_TYPED.replace(
+    "case when lower(is_bot) = 'true' then true when lower(is_bot) = 'false' then false end as is_bot", "is_bot"),
+    ["hashtags", "likes", "retweets", "is_bot"], ["hashtags", "is_bot"])
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, POSTS_TABLE)
 
@@ -162,3 +168,14 @@ def run_bot_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_bot_accounts_approx(spark: SparkSession, folder: str) -> DataFrame:
     return bot_accounts_approx(_raw(spark, folder))
+
+
+def post_bot_model(raw: DataFrame, folds: int = 3) -> DataFrame:
+    """Bot probability for every distinct post from content and engagement."""
+    from zwatch.operators.botmodel import score_bots
+
+    return score_bots(posts(raw), folds)
+
+
+def run_post_bot_model(spark: SparkSession, folder: str) -> DataFrame:
+    return post_bot_model(_raw(spark, folder))

@@ -43,3 +43,29 @@ POSTS_TYPED = f"""select post_id, {ts()}, user_id, text, hashtags, {whole('likes
 
 def zs(x: str, mean: str, std: str) -> str:
     return f"case when {std} > 0 then abs({x} - {mean}) / {std} end"
+
+
+def profile_sql(typed: str, columns: list[str], text_columns: list[str]) -> str:
+    """Reference SQL of a describe-style profile over a typed view."""
+    parts = []
+    for c in columns:
+        q = f'"{c}"'
+        if c in text_columns:
+            parts.append(f"select '{c}' column_name, count(*) rows, count({q}) count, null::double mean, "
+                         f"null::double stddev, null::double min, null::double max, min({q}) min_text, "
+                         f"max({q}) max_text from t")
+        else:
+            parts.append(f"select '{c}', count(*), count({q}), avg({q}::double), stddev_samp({q}::double), "
+                         f"min({q}::double), max({q}::double), null::varchar, null::varchar from t")
+    return f"with t as ({typed}) " + " union all ".join(parts)
+
+
+def quartiles_sql(typed: str, columns: list[str]) -> str:
+    """Reference SQL of an interpolated quartile profile over a typed view."""
+    parts = []
+    for c in columns:
+        q = f'"{c}"::double'
+        parts.append(f"select '{c}' column_name, count({q}) count, avg({q}) mean, stddev_samp({q}) stddev, "
+                     f"min({q}) min, quantile_cont({q}, 0.25) q25, quantile_cont({q}, 0.5) q50, "
+                     f"quantile_cont({q}, 0.75) q75, max({q}) max from t")
+    return f"with t as ({typed}) " + " union all ".join(parts)

@@ -116,6 +116,11 @@ TRADE_LATEST_SQL = """select trade_id, "timestamp", ticker, price, volume, price
 TRADES_CONFORM_SQL = sql.TRADES_TYPED
 
 
+TRADE_PROFILE_SQL = sql.profile_sql(sql.TRADES_TYPED, ["ticker", "price", "volume", "price_change_pct"], ["ticker"])
+
+TRADE_QUARTILES_SQL = sql.quartiles_sql(sql.TRADES_TYPED, MEASURES)
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TRADES_TABLE)
 
@@ -148,3 +153,17 @@ def run_trade_ticker_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_trade_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return trade_patterns(_raw(spark, folder))
+
+
+def upsert_latest_trades(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    """Merge trades into a table keyed by ``trade_id``, keeping the latest version of each."""
+    from zwatch.operators.store import keep_latest, merge_into_table
+
+    return merge_into_table(spark, table, raw, ["trade_id"], keep_latest("received_at"))
+
+
+def run_trade_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the trades into a fresh keyed table and return its rows."""
+    import uuid
+
+    return upsert_latest_trades(spark, _raw(spark, folder), "trades_latest_" + uuid.uuid4().hex[:12])
