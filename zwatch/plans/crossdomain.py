@@ -142,9 +142,9 @@ def cross_domain_correlation(readings_raw: DataFrame, trades_raw: DataFrame) ->
 
 
 def domain_baselines(raws: dict[str, DataFrame]) -> DataFrame:
-    """``domain, metric, n, mean, stddev`` for every saved metric (one pass per domain)."""
+    """``domain, metric, n, mean, stddev`` for every saved metric of the given domains (one pass each)."""
     parts = []
-    for domain in DOMAINS.values():
+    for domain in [d for name, d in DOMAINS.items() if name in raws]:
         typed = _typed(domain, raws)
         aggs = []
         for i, m in enumerate(domain.saved_metrics):

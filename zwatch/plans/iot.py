@@ -327,8 +327,8 @@ def run_injection_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_iot_score_saved_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Save every domain's baseline, then score the readings against the saved table."""
-    from zwatch.plans.crossdomain import raw_tables, save_baselines
+    """Fit and save the readings' baseline rows, then score the readings against the saved table."""
+    from zwatch.plans.crossdomain import save_baselines
 
-    saved = save_baselines(raw_tables(spark, folder), "domain_baselines")
+    saved = save_baselines({"iot": _raw(spark, folder)}, "iot_saved_baseline")
     return iot_alerts_saved_baseline(_raw(spark, folder), saved)

@@ -21,6 +21,8 @@ def build_session(app_name: str = "zwatch", master: str | None = None, conf: dic
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Remove checkpoint files once nothing references them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf or {})
     for key, value in settings.items():

@@ -1,9 +1,10 @@
 """Replaying a stored table through the streaming queries.
 
-Each function saves the five domains' baselines (``baseline_save``), streams
-one table from its data folder in stored order into a Parquet sink with a
-checkpoint, and returns the sink's rows. Outputs of a run go to a fresh
-folder under the session's warehouse folder.
+Each function fits and saves the streamed domain's baseline rows (as
+``baseline_save`` does, over the whole stored table), streams the table
+from its data folder in stored order into a Parquet sink with a checkpoint,
+and returns the sink's rows. Outputs of a run go to a fresh folder under
+the session's warehouse folder.
 """
 
 from __future__ import annotations
@@ -21,7 +22,11 @@ from zwatch.streaming.alerts import alert_stream, frozen_baseline, run_to_sink
 from zwatch.streaming.dedup import dedup_stream
 from zwatch.streaming.windows import close_open_windows, incident_windows, sensor_alert_windows
 
-BASELINE_TABLE = "domain_baselines"
+
+
+def _saved_baseline(spark: SparkSession, folder: str, domain_name: str) -> DataFrame:
+    raw = raw_tables(spark, folder)[domain_name]
+    return save_baselines({domain_name: raw}, f"{domain_name}_stream_baseline")
 
 
 def _run_folder(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -31,7 +36,7 @@ def _run_folder(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def replay_alerts(spark: SparkSession, folder: str, domain_name: str) -> DataFrame:
     domain = DOMAINS[domain_name]
-    saved = save_baselines(raw_tables(spark, folder), BASELINE_TABLE)
+    saved = _saved_baseline(spark, folder, domain_name)
     sink, checkpoint = _run_folder(spark, f"{domain_name}_stream_alerts")
     alert_stream(spark, stream_table(spark, folder, domain.table), domain, saved, sink, checkpoint)
     return spark.read.parquet(sink)
@@ -58,7 +63,7 @@ def run_post_stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_log_incidents_stream(spark: SparkSession, folder: str) -> DataFrame:
-    saved = save_baselines(raw_tables(spark, folder), BASELINE_TABLE)
+    saved = _saved_baseline(spark, folder, "logs")
     baseline = frozen_baseline(saved, LOGS)
     sink, checkpoint = _run_folder(spark, "log_incidents_stream")
     run_to_sink(incident_windows(stream_table(spark, folder, LOGS.table), baseline), sink, checkpoint)
@@ -72,7 +77,7 @@ def run_sensor_alert_windows_stream(spark: SparkSession, folder: str) -> DataFra
 
     from zwatch.functions.time import hour_start
 
-    saved = save_baselines(raw_tables(spark, folder), BASELINE_TABLE)
+    saved = _saved_baseline(spark, folder, "iot")
     baseline = frozen_baseline(saved, IOT)
     sink, checkpoint = _run_folder(spark, "sensor_alert_windows_stream")
     run_to_sink(sensor_alert_windows(stream_table(spark, folder, IOT.table), baseline), sink, checkpoint)
