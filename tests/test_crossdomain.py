@@ -84,3 +84,17 @@ def test_alert_store_merge_is_idempotent(spark, sf001):
     assert first == second
     feed = cd.unified_alerts(raws)
     assert len(first) == feed.select(*cd.STORE_KEY).distinct().count()
+
+
+def test_trade_upsert_applies_corrections_incrementally(spark, odd):
+    from zwatch.plans import trades
+
+    raw = trades._raw(spark, odd)
+    table = "latest_" + uuid.uuid4().hex[:8]
+    early, late = raw.randomSplit([0.6, 0.4], seed=11)
+    trades.upsert_latest_trades(spark, early, table)
+    got = trades.upsert_latest_trades(spark, late, table)
+    want = trades.trade_latest(raw)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    again = trades.upsert_latest_trades(spark, late, table)
+    assert again.count() == want.count()

@@ -1,11 +1,16 @@
 """Keyed upserts into catalog tables.
 
 Plain Parquet tables have no MERGE statement, so an upsert is expressed as
-an aggregation: the stored rows and the incoming rows are grouped by key and
-each group resolves to one row (the latest version, or the largest score).
-Grouping treats NULL keys as equal, and the aggregates are partial, so a
-hot key is pre-aggregated before the shuffle. The merged result is
-checkpointed before it replaces the table, because a table cannot be
+an aggregation: stored and incoming rows are grouped by key and each group
+resolves to one row (the latest version, or the largest score). Grouping
+treats NULL keys as equal, and the aggregates are partial, so a hot key is
+pre-aggregated before the shuffle.
+
+The store is partitioned into hash buckets of the key. A merge reads only
+the buckets that incoming keys fall into (partition pruning), and replaces
+only those buckets (dynamic partition overwrite), so its cost follows the
+incoming batch rather than the size of the store. The merged buckets are
+checkpointed before they replace the stored ones, because a table cannot be
 overwritten by a plan that still reads it.
 """
 
@@ -17,7 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.session import checkpoint_dir, materialize
-from zwatch.sources.io import save_table, stored_table
+from zwatch.sources.io import stored_table, table_location
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
 def merge_into_table(
@@ -26,6 +38,7 @@ def merge_into_table(
     incoming: DataFrame,
     key: Sequence[str],
     resolve: Callable[[list[str]], list[Column]],
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge ``incoming`` into table ``name`` by ``key`` and return the stored rows.
 
@@ -33,18 +46,30 @@ def merge_into_table(
     column, aliased to that column. Merging the same rows again changes
     nothing as long as the aggregates are idempotent (max, max_by).
     """
+    if not checkpoint_dir(spark):
+        raise RuntimeError("merging into a table needs a shared checkpoint folder (spark.checkpoint.dir)")
     columns = incoming.columns
     rest = [c for c in columns if c not in key]
-    combined = incoming
+    tagged = incoming.withColumn(BUCKET, bucket_of(key, buckets))
     stored = stored_table(spark, name)
+    combined = tagged
     if stored is not None:
-        combined = stored.select(*columns).unionByName(incoming)
-    merged = combined.groupBy(*key).agg(*resolve(rest)).select(*columns)
-    if not checkpoint_dir(spark):
-        raise RuntimeError("merging into a table needs a shared checkpoint folder (spark.checkpoint.dir)")
+        # At most ``buckets`` values: the touched buckets prune the stored partitions.
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        combined = stored.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET).unionByName(tagged)
+    merged = combined.groupBy(BUCKET, *key).agg(*resolve(rest)).select(*columns, BUCKET)
     merged = materialize(merged)
-    save_table(merged, name)
-    return spark.table(name)
+    writer = (merged.write.format("parquet").partitionBy(BUCKET)
+              .option("path", table_location(spark, name)))
+    if stored is None:
+        writer.mode("overwrite").saveAsTable(name)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=table_location(spark, name), source="parquet")
+    return stored_table(spark, name).select(*columns)
 
 
 def keep_latest(version: str) -> Callable[[list[str]], list[Column]]:
@@ -58,5 +83,5 @@ def keep_latest(version: str) -> Callable[[list[str]], list[Column]]:
 def keep_max(column: str) -> Callable[[list[str]], list[Column]]:
     """Resolve each key to the largest ``column`` (NULL only when all are NULL)."""
     def resolve(rest: list[str]) -> list[Column]:
-        return [F.max(c).alias(c) for c in rest if c == column] + [F.first(c).alias(c) for c in rest if c != column]
+        return [F.max(c).alias(c) if c == column else F.first(c).alias(c) for c in rest]
     return resolve
