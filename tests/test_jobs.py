@@ -59,3 +59,19 @@ def test_dashboard_job_saves_table(spark, sf001, scratch_dir):
     got = jobs.dashboard_job(raw_tables(spark, sf001), "dash_test", os.path.join(scratch_dir, "dash"))
     rows = {r.domain: r for r in got.collect()}
     assert set(rows) == {*DOMAINS, None}
+
+
+@pytest.mark.parametrize("domain", list(DOMAINS))
+def test_job_on_csv_export_equals_job_on_parquet(spark, odd, scratch_dir, domain):
+    from zwatch.sources.tables import read_raw_csv
+
+    raw = read_table(spark, odd, DOMAINS[domain].table)
+    export = os.path.join(scratch_dir, "export")
+    # The export writes every column as text, the way delimited exports arrive.
+    from pyspark.sql import functions as F
+
+    raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns]).write.option(
+        "header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(export)
+    from_csv = jobs.alert_job(domain, read_raw_csv(spark, export), os.path.join(scratch_dir, "a"))
+    from_parquet = alerts(DOMAINS[domain], DOMAINS[domain].conform(raw))
+    assert sorted(from_csv.alerts.collect(), key=str) == sorted(from_parquet.collect(), key=str)

@@ -20,7 +20,8 @@ from zwatch.plans.jobs import alert_job_entry, validate_job_parameters
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="zwatch", description="Run one domain's z-score alert job.")
     parser.add_argument("--domain", required=True, help=f"one of {', '.join(DOMAINS)}")
-    parser.add_argument("--input", required=True, help="Parquet path of the domain's raw table")
+    parser.add_argument("--input", required=True, help="path of the domain's raw table")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="input format")
     parser.add_argument("--output", required=True, help="folder for the alert CSV (replaced)")
     parser.add_argument("--threshold", default="3", help="z-score threshold, a positive number")
     args = parser.parse_args(argv)
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     from zwatch.session import build_session
 
     spark = build_session("zwatch-alert-job")
-    row = alert_job_entry(spark, args.domain, args.input, args.output, args.threshold).first()
+    row = alert_job_entry(spark, args.domain, args.input, args.output, args.threshold, args.format).first()
     print(f"{row.domain}: {row.records} records, {row.alerts} alerts at z > {row.threshold}")
     return 0
 

@@ -34,7 +34,7 @@ from zwatch.plans.domains import DOMAINS, IOT, Domain, alerts
 from zwatch.session import materialize, work_dir
 from zwatch.sources.io import save_table, write_csv
 from zwatch.sources.report import report
-from zwatch.sources.tables import read_table
+from zwatch.sources.tables import read_raw, read_table
 
 log = logging.getLogger("zwatch")
 
@@ -200,11 +200,14 @@ def validate_job_parameters(domain: str, threshold) -> float:
     return t
 
 
-def alert_job_entry(spark: SparkSession, domain: str, input_path: str, output: str, threshold=3.0) -> DataFrame:
-    """Run one domain's alert job on a Parquet table; one report row
+def alert_job_entry(spark: SparkSession, domain: str, input_path: str, output: str, threshold=3.0,
+                    fmt: str = "parquet") -> DataFrame:
+    """Run one domain's alert job on a raw table (Parquet or CSV export); one report row
     ``domain, threshold, records, alerts``."""
     t = validate_job_parameters(domain, threshold)
-    raw = spark.read.parquet(input_path)
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown input format {fmt!r}; expected parquet or csv")
+    raw = read_raw(spark, input_path, fmt)
     result = alert_job(domain, raw, output, t)
     result.alerts.unpersist()
     return spark.createDataFrame([(domain, t, result.records, result.alert_count)],

@@ -26,6 +26,7 @@ INT = "int"
 LONG = "long"
 TIMESTAMP = "timestamp"
 FLAG = "flag"
+TIMESTAMP_EXACT = "timestamp_exact"
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,8 @@ def parse_column(name: str, kind: str) -> Column:
         return parse_timestamp(raw)
     if kind == FLAG:
         return parse_flag(raw)
+    if kind == TIMESTAMP_EXACT:
+        return raw.try_cast("timestamp_ntz")
     raise ValueError(f"unknown column kind {kind!r}")
 
 
@@ -131,9 +134,19 @@ POSTS_SPEC = TableSpec(
 )
 
 
+# Columns that stored tables already keep typed; in a text export they are parsed.
+TYPED_IN_STORAGE = {"received_at": TIMESTAMP_EXACT, "trade_id": LONG, "order_id": LONG, "post_id": LONG}
+
+
+def _kind_for(raw: DataFrame, name: str, kind: str) -> str:
+    if kind == KEEP and name in TYPED_IN_STORAGE and dict(raw.dtypes).get(name) == "string":
+        return TYPED_IN_STORAGE[name]
+    return kind
+
+
 def conform(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed columns in the spec's order; one output row per input row."""
-    return raw.select(*[parse_column(name, kind).alias(name) for name, kind in spec.columns])
+    return raw.select(*[parse_column(name, _kind_for(raw, name, kind)).alias(name) for name, kind in spec.columns])
 
 
 def cast_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:

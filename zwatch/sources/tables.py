@@ -25,6 +25,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV export with every column read as text.
+
+    Columns bind by header name and nothing is inferred, so ``007`` stays
+    ``007``; the conform step casts by name afterwards.
+    """
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A raw table from Parquet or from a CSV export."""
+    if fmt == "csv":
+        return read_raw_csv(spark, path)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    raise ValueError(f"unknown input format {fmt!r}; expected parquet or csv")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The table as a file stream, in stored order.
 
