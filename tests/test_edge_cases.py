@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from zwatch.operators.baseline import fit_group_baseline, group_zscores
 from zwatch.plans import iot, logs, posts

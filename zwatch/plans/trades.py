@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.functions.scores import signed_zscore
-from zwatch.operators.baseline import attach_baseline, fit_baseline, group_zscores
+from zwatch.operators.baseline import fit_baseline, group_zscores
 from zwatch.operators.dedup import latest_by_key
 from zwatch.operators.profile import profile
 from zwatch.operators.quantiles import exact_quartiles
