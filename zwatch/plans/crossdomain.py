@@ -8,6 +8,8 @@ results rather than rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -279,7 +281,5 @@ def run_alerts_catalog_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_alert_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a fresh store table (a new name per call) and return its rows."""
-    import uuid
-
     table = "alert_store_" + uuid.uuid4().hex[:12]
     return merge_alert_store(raw_tables(spark, folder), table)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from zwatch.functions.scores import percent
 from zwatch.operators.baseline import fit_baseline, fit_group_baseline, group_zscores, zscores
+from zwatch.operators.inject import inject_shift, recall_report
 from zwatch.operators.profile import profile
 from zwatch.operators.quantiles import approx_quartiles, exact_quartiles
 from zwatch.operators.ranking import top_counts
@@ -304,15 +305,11 @@ def run_readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_anomalies(raw: DataFrame, rate: float = 0.02, shift: float = 15.0, seed: int = 42) -> DataFrame:
     """Readings with overheating planted into a ``rate`` share of rows, labelled ``injected``."""
-    from zwatch.operators.inject import inject_shift
-
     return inject_shift(readings(raw), "temperature", rate, shift, seed)
 
 
 def injection_recall(raw: DataFrame, rate: float = 0.02, shift: float = 15.0, seed: int = 42) -> DataFrame:
     """Precision and recall of the temperature rule (refitted on the injected rows) against the labels."""
-    from zwatch.operators.inject import recall_report
-
     planted = inject_anomalies(raw, rate, shift, seed)
     scored = zscores(planted, {"temp": "temperature"})
     return recall_report(scored.withColumn("_flagged", holds(F.col("temp_zscore") > 3)), "injected", "_flagged")

@@ -24,7 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.functions.scores import percent
-from zwatch.operators.baseline import baseline_aggregates, group_zscores, stat_columns
+from zwatch.operators.baseline import (
+    attach_baseline,
+    baseline_aggregates,
+    group_zscores,
+    score_columns,
+    stat_columns,
+)
 from zwatch.operators.profile import profile_aggregates, profile_rows
 from zwatch.operators.ranking import desc_ties_asc, top_counts, top_k
 from zwatch.operators.rules import holds
@@ -34,7 +40,7 @@ from zwatch.plans.domains import DOMAINS, IOT, Domain, alerts
 from zwatch.session import materialize, work_dir
 from zwatch.sources.io import save_table, write_csv
 from zwatch.sources.report import report
-from zwatch.sources.tables import read_raw, read_table
+from zwatch.sources.tables import read_raw, read_table, table_path
 
 log = logging.getLogger("zwatch")
 
@@ -162,8 +168,6 @@ def iot_guarded_alert_job(raw: DataFrame, output: str) -> JobResult:
     typed = IOT.conform(raw)
     wide = materialize(typed.agg(F.count(F.lit(1)).alias("_rows"), *baseline_aggregates(IOT.metrics)))
     records = wide.select("_rows").first()[0]
-    from zwatch.operators.baseline import attach_baseline, score_columns
-
     scored = attach_baseline(typed, wide.select(*stat_columns(IOT.metrics))).withColumns(
         score_columns(IOT.metrics, guard=True))
     t, h = holds(F.col("temp_zscore") > 3), holds(F.col("humid_zscore") > 3)
@@ -256,6 +260,4 @@ def run_domain_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_alert_job_entry(spark: SparkSession, folder: str) -> DataFrame:
-    from zwatch.sources.tables import table_path
-
     return alert_job_entry(spark, "iot", table_path(folder, IOT.table), work_dir(spark, "alert_job_entry"), 3.0)

@@ -8,6 +8,8 @@ later corrections; alert queries count rows as delivered, while
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from zwatch.functions.scores import signed_zscore
 from zwatch.operators.baseline import fit_baseline, group_zscores
 from zwatch.operators.dedup import latest_by_key
 from zwatch.operators.profile import profile
+from zwatch.operators.store import keep_latest, merge_into_table
 from zwatch.operators.quantiles import exact_quartiles
 from zwatch.operators.ranking import desc_ties_asc, top_k
 from zwatch.plans import sql
@@ -157,13 +160,9 @@ def run_trade_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_latest_trades(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Merge trades into a table keyed by ``trade_id``, keeping the latest version of each."""
-    from zwatch.operators.store import keep_latest, merge_into_table
-
     return merge_into_table(spark, table, raw, ["trade_id"], keep_latest("received_at"))
 
 
 def run_trade_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the trades into a fresh keyed table and return its rows."""
-    import uuid
-
     return upsert_latest_trades(spark, _raw(spark, folder), "trades_latest_" + uuid.uuid4().hex[:12])
