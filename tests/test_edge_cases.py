@@ -1,4 +1,8 @@
-"""Small hand-built tables with odd rows; expected values worked out by hand."""
+"""Small hand-built tables with odd rows; expected values worked out by hand.
+
+All rows here are made up for the tests, including the deliberately malformed
+texts (NaN, ERR, empty, padded or impossible values).
+"""
 
 import datetime as dt
 

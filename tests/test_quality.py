@@ -1,3 +1,5 @@
+"""Data-quality reports over the stored tables (no invented rows)."""
+
 import pytest
 
 from tests.oracle import assert_same_rows, run_sql
