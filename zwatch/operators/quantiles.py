@@ -2,8 +2,9 @@
 
 Exact quantiles need the value at given ranks. Instead of gathering a
 column into one task, values are first collapsed to (value, frequency)
-pairs with partial aggregation, range-partitioned, and given cumulative
-frequencies from per-partition prefix sums. The values at the target ranks
+pairs with partial aggregation (the only pass over the table),
+range-partitioned, and given cumulative frequencies from per-partition
+prefix sums; count, mean and deviation come from the same pairs. The values at the target ranks
 are then picked with a join against a handful of target rows. Quantile p
 is interpolated linearly at position p * (count - 1).
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zwatch.operators.ranking import partition_offsets, range_partition
+from zwatch.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -28,29 +30,42 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
-def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                 F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(columns)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, value, _freq, _part``: distinct values with their counts, range-partitioned
+    and materialized. This is the only pass over the table."""
+    freq = _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_freq"))
+    return range_partition(freq, ["column_name", "value"])
+
 
+def moments_from_frequencies(ranged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, count, mean, stddev, min, max`` from (value, frequency) pairs.
 
-def values_at_ranks(df: DataFrame, columns: Sequence[str], targets: DataFrame) -> DataFrame:
+    The deviation takes two passes over the pairs (mean first, then squared
+    distances), which keeps it accurate when the mean is large. Columns
+    without values get count 0 and NULLs.
+    """
+    first = ranged.groupBy("column_name").agg(
+        F.sum("_freq").alias("count"),
+        (F.sum(F.col("value") * F.col("_freq")) / F.sum("_freq")).alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    spread = ranged.join(F.broadcast(first.select("column_name", "mean")), "column_name").groupBy(
+        "column_name").agg(F.sum(F.col("_freq") * (F.col("value") - F.col("mean")) ** 2).alias("_m2"))
+    stats = first.join(F.broadcast(spread), "column_name").withColumn(
+        "stddev", F.when(F.col("count") >= 2, F.sqrt(F.col("_m2") / (F.col("count") - 1))))
+    names = ranged.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = F.broadcast(names).join(stats, "column_name", "left")
+    return out.select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+                      "mean", "stddev", "min", "max")
+
+
+def values_at_ranks(ranged: DataFrame, targets: DataFrame) -> DataFrame:
     """For target rows ``column_name, rank`` (0-based), the value at that rank.
 
-    Returns ``column_name, rank, value``. ``targets`` must be small (a few
-    rows per column); it is broadcast.
+    ``ranged`` comes from ``value_frequencies``. Returns ``column_name, rank,
+    value``. ``targets`` must be small (a few rows per column); it is broadcast.
     """
-    freq = _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_freq"))
-    ranged = range_partition(freq, ["column_name", "value"])
     offsets = partition_offsets(ranged, ["column_name"], F.col("_freq"))
     running = F.sum("_freq").over(
         Window.partitionBy("_part", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
@@ -72,7 +87,8 @@ def values_at_ranks(df: DataFrame, columns: Sequence[str], targets: DataFrame) -
 
 def exact_quartiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES) -> DataFrame:
     """``column_name, count, mean, stddev, min, q25, q50, q75, max`` with interpolated quartiles."""
-    moments = _moments(df, columns)
+    ranged = value_frequencies(df, columns)
+    moments = materialize(moments_from_frequencies(ranged, columns))
     spark = df.sparkSession
     probs = spark.createDataFrame([(float(p),) for p in probabilities], "p double")
     positions = (
@@ -83,11 +99,10 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
         .withColumn("lo", F.floor("pos").cast("long"))
         .withColumn("hi", F.ceil("pos").cast("long"))
     )
-    positions = positions.cache()
     targets = positions.select("column_name", F.col("lo").alias("rank")).unionByName(
         positions.select("column_name", F.col("hi").alias("rank"))
     ).distinct()
-    values = values_at_ranks(df, columns, targets)
+    values = materialize(values_at_ranks(ranged, targets))
     lo_v = values.select(F.col("column_name").alias("_c1"), F.col("rank").alias("_r1"), F.col("value").alias("v_lo"))
     hi_v = values.select(F.col("column_name").alias("_c2"), F.col("rank").alias("_r2"), F.col("value").alias("v_hi"))
     q = (
