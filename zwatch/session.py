@@ -45,11 +45,16 @@ def materialize(df):
     """Compute a small intermediate result once and cut its lineage.
 
     With a shared checkpoint folder the result is written there (it survives
-    the loss of any executor). Without one it is persisted, and lost blocks
+    the loss of any executor). It is persisted while it is written, since an
+    eager checkpoint otherwise computes its input a second time for the
+    write. Without a checkpoint folder it stays persisted, and lost blocks
     are recomputed from lineage.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        cached = df.persist()
+        written = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return written
     cached = df.persist()
     cached.count()
     return cached
