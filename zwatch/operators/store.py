@@ -25,7 +25,8 @@ from zwatch.session import checkpoint_dir, materialize
 from zwatch.sources.io import stored_table, table_location
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+# Buckets of a store; size them so that one bucket holds roughly 1 GB.
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(key: Sequence[str], buckets: int) -> Column:
@@ -58,7 +59,8 @@ def merge_into_table(
         touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
         combined = stored.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET).unionByName(tagged)
     merged = combined.groupBy(BUCKET, *key).agg(*resolve(rest)).select(*columns, BUCKET)
-    merged = materialize(merged)
+    # Each task writes its buckets one after another: one file per bucket it holds.
+    merged = materialize(merged).sortWithinPartitions(BUCKET)
     writer = (merged.write.format("parquet").partitionBy(BUCKET)
               .option("path", table_location(spark, name)))
     if stored is None:
