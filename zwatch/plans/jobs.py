@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -75,7 +76,11 @@ def _extra_counters(domain: Domain) -> list[Column]:
 
 def run_domain_job(domain: Domain, raw: DataFrame, output: str, threshold: float = 3.0,
                    extra_reports: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None) -> JobResult:
-    """Profile, fit, score and write one domain's alerts; return counts and reports."""
+    """Profile, fit, score and write one domain's alerts; return counts and reports.
+
+    The alert CSV replaces what ``output`` held before, as a rerun of the
+    job should.
+    """
     typed = domain.conform(raw)
     cols, text = PROFILE_COLUMNS[domain.name]
     wide = materialize(typed.agg(*profile_aggregates(cols, text), *baseline_aggregates(domain.metrics),
@@ -218,11 +223,16 @@ def alert_job_entry(spark: SparkSession, domain: str, input_path: str, output: s
                                  "domain string, threshold double, records bigint, alerts bigint")
 
 
-# Entry points over a data folder; outputs go under the session's warehouse folder.
+# Entry points over a data folder. Each call writes to a fresh folder under
+# the session's warehouse folder, so no earlier output is ever replaced here.
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    return work_dir(spark, f"{name}/{uuid.uuid4().hex}")
+
 
 def _job(domain: str, spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, DOMAINS[domain].table)
-    return alert_job(domain, raw, work_dir(spark, f"{domain}_alerts")).alerts
+    return alert_job(domain, raw, _fresh(spark, f"{domain}_alerts")).alerts
 
 
 def run_iot_alert_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,17 +257,17 @@ def run_post_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_iot_sensor_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, IOT.table)
-    return iot_sensor_alert_job(raw, work_dir(spark, "iot_sensor_alerts")).alerts
+    return iot_sensor_alert_job(raw, _fresh(spark, "iot_sensor_alerts")).alerts
 
 
 def run_iot_guarded_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, IOT.table)
-    return iot_guarded_alert_job(raw, work_dir(spark, "iot_guarded_alerts")).alerts
+    return iot_guarded_alert_job(raw, _fresh(spark, "iot_guarded_alerts")).alerts
 
 
 def run_domain_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard_job(raw_tables(spark, folder), "domain_dashboard", work_dir(spark, "domain_dashboard"))
+    return dashboard_job(raw_tables(spark, folder), "domain_dashboard", _fresh(spark, "domain_dashboard"))
 
 
 def run_alert_job_entry(spark: SparkSession, folder: str) -> DataFrame:
-    return alert_job_entry(spark, "iot", table_path(folder, IOT.table), work_dir(spark, "alert_job_entry"), 3.0)
+    return alert_job_entry(spark, "iot", table_path(folder, IOT.table), _fresh(spark, "alert_job_entry"), 3.0)
