@@ -44,6 +44,7 @@ def rule_counts(df: DataFrame, rules: Mapping[str, Column], total_name: str = "r
     )
 
 
-def rule_rates(counts: DataFrame, names: list[str], total_name: str = "rows", suffix: str = "_pct") -> DataFrame:
-    """Add ``100 * matches / total`` for each counted rule; NULL for an empty table."""
-    return counts.withColumns({f"{n}{suffix}": percent(F.col(n), F.col(total_name)) for n in names})
+def rule_rates(counts: DataFrame, names: Mapping[str, str], total_name: str = "rows") -> DataFrame:
+    """Add ``100 * matches / total`` per counted rule, named by ``names`` (count -> rate column);
+    NULL for an empty table."""
+    return counts.withColumns({rate: percent(F.col(n), F.col(total_name)) for n, rate in names.items()})

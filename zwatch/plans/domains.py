@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from zwatch.functions.scores import weighted_ratio
 from zwatch.operators.baseline import attach_baseline, fit_baseline, score_columns, stat_columns
-from zwatch.operators.rules import any_rule, holds
+from zwatch.operators.rules import any_rule, filter_rules, holds
 from zwatch.sources.conform import (
     LOGS_SPEC,
     ORDERS_SPEC,
@@ -161,7 +161,7 @@ def alerts(domain: Domain, typed: DataFrame, baseline: DataFrame | None = None,
            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Alert rows of the domain's job: rows where any rule holds, in its output columns."""
     scored = score(domain, typed, baseline)
-    return scored.where(domain.alert_test(threshold)).select(*domain.alert_columns)
+    return filter_rules(scored, domain.rule_tests(threshold)).select(*domain.alert_columns)
 
 
 def flagged(domain: Domain, typed: DataFrame, baseline: DataFrame | None = None,

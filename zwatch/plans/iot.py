@@ -17,7 +17,7 @@ from zwatch.operators.inject import inject_shift, recall_report
 from zwatch.operators.profile import profile
 from zwatch.operators.quantiles import approx_quartiles, exact_quartiles
 from zwatch.operators.ranking import top_counts
-from zwatch.operators.rules import holds
+from zwatch.operators.rules import flag_rows, holds, rule_counts, rule_rates
 from zwatch.plans import sql
 from zwatch.plans.domains import IOT, alerts, saved_baseline_row, score
 from zwatch.sources.conform import READINGS_SPEC, cast_failures, conform
@@ -57,29 +57,24 @@ def iot_alerts(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
     return alerts(IOT, readings(raw), threshold=threshold)
 
 
-def iot_flags(raw: DataFrame) -> DataFrame:
-    scored = score(IOT, readings(raw))
-    return scored.select(
-        *READINGS_SPEC.names, "temp_zscore", "humid_zscore",
-        holds(F.col("temp_zscore") > 3).alias("is_temp_anomaly"),
-        holds(F.col("humid_zscore") > 3).alias("is_humid_anomaly"),
-    ).withColumn("is_anomaly", F.col("is_temp_anomaly") | F.col("is_humid_anomaly"))
+FLAG_RULES = {"is_temp_anomaly": "temp_zscore", "is_humid_anomaly": "humid_zscore"}
+
+
+def iot_flags(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Every reading with its global scores, one boolean per rule and their OR."""
+    scored = score(IOT, readings(raw)).select(*READINGS_SPEC.names, "temp_zscore", "humid_zscore")
+    rules = {flag: F.col(z) > threshold for flag, z in FLAG_RULES.items()}
+    return flag_rows(scored, rules, any_name="is_anomaly")
 
 
 def iot_summary(raw: DataFrame) -> DataFrame:
+    """Totals and percentages of temperature, humidity and combined alerts (one pass)."""
     flags = iot_flags(raw)
-    c = flags.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if("is_temp_anomaly").alias("temp_alerts"),
-        F.count_if("is_humid_anomaly").alias("humid_alerts"),
-        F.count_if("is_anomaly").alias("total_alerts"),
-    )
-    return c.select(
-        "total", "temp_alerts", "humid_alerts", "total_alerts",
-        percent("temp_alerts", "total").alias("temp_pct"),
-        percent("humid_alerts", "total").alias("humid_pct"),
-        percent("total_alerts", "total").alias("total_pct"),
-    )
+    counted = {"temp_alerts": F.col("is_temp_anomaly"), "humid_alerts": F.col("is_humid_anomaly"),
+               "total_alerts": F.col("is_anomaly")}
+    counts = rule_counts(flags, counted, total_name="total")
+    rates = {"temp_alerts": "temp_pct", "humid_alerts": "humid_pct", "total_alerts": "total_pct"}
+    return rule_rates(counts, rates, total_name="total")
 
 
 def iot_top_sensors(raw: DataFrame, k: int = 5) -> DataFrame:
@@ -125,19 +120,11 @@ def iot_sensor_alerts(raw: DataFrame) -> DataFrame:
 
 def iot_sensor_summary(raw: DataFrame) -> DataFrame:
     scored = iot_sensor_scores(raw)
-    t, h = holds(F.col("temp_zscore") > 3), holds(F.col("humid_zscore") > 3)
-    c = scored.agg(
-        F.count(F.lit(1)).alias("total_readings"),
-        F.count_if(t | h).alias("total_anomalies"),
-        F.count_if(t).alias("temp_anomalies"),
-        F.count_if(h).alias("humid_anomalies"),
-    )
-    return c.select(
-        "total_readings", "total_anomalies", "temp_anomalies", "humid_anomalies",
-        percent("temp_anomalies", "total_readings").alias("temp_pct"),
-        percent("humid_anomalies", "total_readings").alias("humid_pct"),
-        percent("total_anomalies", "total_readings").alias("total_pct"),
-    )
+    t, h = F.col("temp_zscore") > 3, F.col("humid_zscore") > 3
+    counted = {"total_anomalies": t | h, "temp_anomalies": t, "humid_anomalies": h}
+    counts = rule_counts(scored, counted, total_name="total_readings")
+    rates = {"temp_anomalies": "temp_pct", "humid_anomalies": "humid_pct", "total_anomalies": "total_pct"}
+    return rule_rates(counts, rates, total_name="total_readings")
 
 
 def iot_sensor_ranking(raw: DataFrame, k: int = 5) -> DataFrame:
