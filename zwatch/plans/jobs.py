@@ -87,7 +87,9 @@ def run_domain_job(domain: Domain, raw: DataFrame, output: str, threshold: float
                                  *_extra_counters(domain)))
     reports = {"profile": report(f"{domain.name} profile", profile_rows(wide, cols, text))}
     counters = [c for c in wide.columns if c in ("error_count", "bot_count", "viral_count", "rt_mean")]
-    baseline_cols = stat_columns(domain.metrics) + counters
+    rates = [percent(c, "_rows").alias(c.replace("_count", "_pct")) for c in ("error_count", "bot_count")
+             if c in wide.columns]
+    baseline_cols = [F.col(c) for c in stat_columns(domain.metrics) + counters] + rates
     reports["baseline"] = report(f"{domain.name} baseline", wide.select(*baseline_cols))
     records = wide.select("_rows").first()[0]
 
