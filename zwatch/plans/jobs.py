@@ -64,14 +64,15 @@ class JobResult:
     reports: dict[str, list] = field(default_factory=dict)
 
 
-def _extra_counters(domain: Domain) -> list[Column]:
+def _extra_counters(domain: Domain) -> dict[str, Column]:
+    """Counters a domain's baseline report adds to the one aggregation pass."""
     if domain.name == "logs":
-        return [F.count_if(holds(F.col("status_code") >= 400)).alias("error_count")]
+        return {"error_count": F.count_if(holds(F.col("status_code") >= 400))}
     if domain.name == "posts":
-        return [F.count_if(holds(F.col("is_bot"))).alias("bot_count"),
-                F.count_if(holds(F.col("likes") > 1000)).alias("viral_count"),
-                F.avg("retweets").alias("rt_mean")]
-    return []
+        return {"bot_count": F.count_if(holds(F.col("is_bot"))),
+                "viral_count": F.count_if(holds(F.col("likes") > 1000)),
+                "retweets_mean": F.avg("retweets")}
+    return {}
 
 
 def run_domain_job(domain: Domain, raw: DataFrame, output: str, threshold: float = 3.0,
@@ -83,13 +84,13 @@ def run_domain_job(domain: Domain, raw: DataFrame, output: str, threshold: float
     """
     typed = domain.conform(raw)
     cols, text = PROFILE_COLUMNS[domain.name]
+    counters = _extra_counters(domain)
     wide = materialize(typed.agg(*profile_aggregates(cols, text), *baseline_aggregates(domain.metrics),
-                                 *_extra_counters(domain)))
+                                 *[c.alias(n) for n, c in counters.items()]))
     reports = {"profile": report(f"{domain.name} profile", profile_rows(wide, cols, text))}
-    counters = [c for c in wide.columns if c in ("error_count", "bot_count", "viral_count", "rt_mean")]
     rates = [percent(c, "_rows").alias(c.replace("_count", "_pct")) for c in ("error_count", "bot_count")
-             if c in wide.columns]
-    baseline_cols = [F.col(c) for c in stat_columns(domain.metrics) + counters] + rates
+             if c in counters]
+    baseline_cols = [F.col(c) for c in stat_columns(domain.metrics) + list(counters)] + rates
     reports["baseline"] = report(f"{domain.name} baseline", wide.select(*baseline_cols))
     records = wide.select("_rows").first()[0]
 
