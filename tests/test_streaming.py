@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from zwatch.plans import iot, logs
@@ -60,3 +61,33 @@ def test_restart_emits_every_alert_once(spark, odd, scratch_dir):
     want = alerts(DOMAINS["iot"], DOMAINS["iot"].conform(raw))
     assert 0 < first < got.count()
     _same(got.select(*want.columns), want)
+
+
+def test_windows_across_many_batches_are_emitted_once(spark, odd, scratch_dir):
+    from zwatch.streaming.alerts import frozen_baseline, run_to_sink
+    from zwatch.streaming.windows import close_open_windows, sensor_alert_windows
+
+    raw = read_table(spark, odd, "sensor_readings")
+    saved = save_baselines({"iot": raw}, "many_batches_baseline")
+    baseline = frozen_baseline(saved, DOMAINS["iot"])
+    # Rows arrive in received_at order, split into files that stream one per micro-batch.
+    source = os.path.join(scratch_dir, "arrivals", "sensor_readings.parquet")
+    ordered = raw.withColumn("_slice", F.ntile(6).over(Window.orderBy("received_at")))
+    for k in range(1, 7):
+        ordered.where(F.col("_slice") == k).drop("_slice").coalesce(1).write.mode("append").parquet(source)
+    stream = stream_table(spark, os.path.join(scratch_dir, "arrivals"), "sensor_readings", max_files_per_trigger=1)
+    sink, ck = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck")
+    query = run_to_sink(sensor_alert_windows(stream, baseline), sink, ck)
+    assert len(query.recentProgress) >= 6
+    emitted = spark.read.parquet(sink)
+    assert emitted.count() > 0
+    assert emitted.groupBy("sensor_id", "hour_start").count().where("count > 1").count() == 0
+    want = iot.iot_flags(raw).where("timestamp is not null").groupBy(
+        "sensor_id", F.window("timestamp", "1 hour").start.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("is_anomaly").alias("alerts"))
+    complete = close_open_windows(emitted, want, ["sensor_id", "hour_start"])
+    _same(complete.select(*want.columns), want)
+    # Emitted windows are final: they already hold every row of their hour.
+    closed = emitted.join(want, ["sensor_id", "hour_start"]).where(
+        (emitted["readings"] != want["readings"]) | (emitted["alerts"] != want["alerts"]))
+    assert closed.count() == 0
