@@ -58,9 +58,14 @@ def score_bots(posts: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
     feats = post_features(distinct).withColumn(
         "_fold", F.pmod(F.xxhash64(F.lit(seed), F.col("post_id")), F.lit(folds)).cast("int"))
     labelled = feats.where(F.col("is_bot").isNotNull()).withColumn("label", F.col("is_bot").cast("double"))
+    # The labelled features are read by every fold's fit; keep them while training only.
+    labelled = labelled.persist()
+    try:
+        models = [_pipeline().fit(labelled.where(F.col("_fold") != k)) for k in range(folds)]
+    finally:
+        labelled.unpersist()
     scored = None
-    for k in range(folds):
-        model = _pipeline().fit(labelled.where(F.col("_fold") != k))
+    for k, model in enumerate(models):
         part = model.transform(feats.where(F.col("_fold") == k)).select(
             "post_id", vector_to_array("probability")[1].alias("bot_probability"))
         scored = part if scored is None else scored.unionByName(part)
