@@ -27,6 +27,15 @@ from zwatch.streaming.windows import close_open_windows, incident_windows, senso
 
 
 
+# Files per micro-batch when a stored table is replayed: a backlog of any
+# size is split into bounded batches (about 128 GB at 128 MB per file).
+FILES_PER_TRIGGER = 1000
+
+
+def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return stream_table(spark, folder, table, max_files_per_trigger=FILES_PER_TRIGGER)
+
+
 def _saved_baseline(spark: SparkSession, folder: str, domain_name: str) -> DataFrame:
     raw = raw_tables(spark, folder)[domain_name]
     return save_baselines({domain_name: raw}, f"{domain_name}_stream_baseline")
@@ -41,7 +50,7 @@ def replay_alerts(spark: SparkSession, folder: str, domain_name: str) -> DataFra
     domain = DOMAINS[domain_name]
     saved = _saved_baseline(spark, folder, domain_name)
     sink, checkpoint = _run_folder(spark, f"{domain_name}_stream_alerts")
-    alert_stream(spark, stream_table(spark, folder, domain.table), domain, saved, sink, checkpoint)
+    alert_stream(spark, _source(spark, folder, domain.table), domain, saved, sink, checkpoint)
     return spark.read.parquet(sink)
 
 
@@ -69,7 +78,7 @@ def run_log_incidents_stream(spark: SparkSession, folder: str) -> DataFrame:
     saved = _saved_baseline(spark, folder, "logs")
     baseline = frozen_baseline(saved, LOGS)
     sink, checkpoint = _run_folder(spark, "log_incidents_stream")
-    run_to_sink(incident_windows(stream_table(spark, folder, LOGS.table), baseline), sink, checkpoint)
+    run_to_sink(incident_windows(_source(spark, folder, LOGS.table), baseline), sink, checkpoint)
     raw = raw_tables(spark, folder)["logs"]
     complete = logs_plan.incident_counts(score(LOGS, LOGS.conform(raw), baseline))
     return close_open_windows(spark.read.parquet(sink), complete, ["server_id", "bucket_start"])
@@ -79,7 +88,7 @@ def run_sensor_alert_windows_stream(spark: SparkSession, folder: str) -> DataFra
     saved = _saved_baseline(spark, folder, "iot")
     baseline = frozen_baseline(saved, IOT)
     sink, checkpoint = _run_folder(spark, "sensor_alert_windows_stream")
-    run_to_sink(sensor_alert_windows(stream_table(spark, folder, IOT.table), baseline), sink, checkpoint)
+    run_to_sink(sensor_alert_windows(_source(spark, folder, IOT.table), baseline), sink, checkpoint)
     raw = raw_tables(spark, folder)["iot"]
     scored = score(IOT, IOT.conform(raw), baseline).where(F.col("timestamp").isNotNull())
     complete = scored.groupBy("sensor_id", hour_start("timestamp").alias("hour_start")).agg(
@@ -89,5 +98,5 @@ def run_sensor_alert_windows_stream(spark: SparkSession, folder: str) -> DataFra
 
 def run_readings_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _run_folder(spark, "readings_stream_dedup")
-    run_to_sink(dedup_stream(stream_table(spark, folder, IOT.table)), sink, checkpoint)
+    run_to_sink(dedup_stream(_source(spark, folder, IOT.table)), sink, checkpoint)
     return spark.read.parquet(sink)
