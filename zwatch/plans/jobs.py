@@ -39,6 +39,7 @@ from zwatch.operators.tags import tag_totals
 from zwatch.plans.crossdomain import domain_summary, raw_tables
 from zwatch.plans.domains import DOMAINS, IOT, Domain, alerts
 from zwatch.session import materialize, work_dir
+from zwatch.sources.conform import conform
 from zwatch.sources.io import save_table, write_csv
 from zwatch.sources.report import report
 from zwatch.sources.tables import read_raw, read_table, table_path
@@ -50,9 +51,12 @@ PROFILE_COLUMNS = {
     "trades": (["ticker", "price", "volume", "price_change_pct"], ["ticker"]),
     "orders": (["category", "quantity", "unit_price", "discount_pct", "total_amount"], ["category"]),
     "logs": (["server_id", "endpoint", "status_code", "response_time_ms"], ["server_id", "endpoint"]),
-    "posts": (["hashtags", "likes", "retweets"], ["hashtags"]),
+    "posts": (["hashtags", "likes", "retweets", "is_bot"], ["hashtags", "is_bot"]),
 }
 
+# Columns profiled as their raw text rather than their parsed value.
+RAW_PROFILED = {"posts": ["is_bot"]}
+
 
 @dataclass
 class JobResult:
@@ -82,12 +86,19 @@ def run_domain_job(domain: Domain, raw: DataFrame, output: str, threshold: float
     The alert CSV replaces what ``output`` held before, as a rerun of the
     job should.
     """
-    typed = domain.conform(raw)
     cols, text = PROFILE_COLUMNS[domain.name]
     counters = _extra_counters(domain)
-    wide = materialize(typed.agg(*profile_aggregates(cols, text), *baseline_aggregates(domain.metrics),
+    # Raw-text columns ride along in the same pass under their own names.
+    raw_text = {c: f"_text_{c}" for c in RAW_PROFILED.get(domain.name, [])}
+    typed = conform(raw, domain.spec, {n: c for c, n in raw_text.items()})
+    profile_cols = [raw_text.get(c, c) for c in cols]
+    profile_text = [raw_text.get(c, c) for c in text]
+    wide = materialize(typed.agg(*profile_aggregates(profile_cols, profile_text),
+                                 *baseline_aggregates(domain.metrics),
                                  *[c.alias(n) for n, c in counters.items()]))
-    reports = {"profile": report(f"{domain.name} profile", profile_rows(wide, cols, text))}
+    prof = profile_rows(wide, profile_cols, profile_text).withColumn(
+        "column_name", F.regexp_replace("column_name", "^_text_", ""))
+    reports = {"profile": report(f"{domain.name} profile", prof)}
     rates = [percent(c, "_rows").alias(c.replace("_count", "_pct")) for c in ("error_count", "bot_count")
              if c in counters]
     baseline_cols = [F.col(c) for c in stat_columns(domain.metrics) + list(counters)] + rates

@@ -144,9 +144,14 @@ def _kind_for(raw: DataFrame, name: str, kind: str) -> str:
     return kind
 
 
-def conform(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed columns in the spec's order; one output row per input row."""
-    return raw.select(*[parse_column(name, _kind_for(raw, name, kind)).alias(name) for name, kind in spec.columns])
+def conform(raw: DataFrame, spec: TableSpec, extra: dict[str, str] | None = None) -> DataFrame:
+    """Typed columns in the spec's order; one output row per input row.
+
+    ``extra`` maps new names to raw columns carried along unparsed.
+    """
+    typed = [parse_column(name, _kind_for(raw, name, kind)).alias(name) for name, kind in spec.columns]
+    carried = [F.col(source).alias(name) for name, source in (extra or {}).items()]
+    return raw.select(*typed, *carried)
 
 
 def cast_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -158,8 +158,7 @@ def synth_orders(orders: DataFrame, n: int, seed: int = 42, partitions: int | No
         F.when(fraud, price * 0.1).otherwise(price).alias("_price"),
     )
     with_product = _lookup(rows, products, n_products)
-    with_category = _lookup(with_product, categories.withColumnRenamed("_idx", "_cat")
-                            .withColumnRenamed("category", "category"), n_categories, "_cat")
+    with_category = _lookup(with_product, categories.withColumnRenamed("_idx", "_cat"), n_categories, "_cat")
     return with_category.select(
         (F.col("id") + 1).alias("order_id"), "timestamp", "customer_id", "product", "category", "quantity",
         F.round("_price", 2).alias("unit_price"),
