@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.functions.scores import percent
+from zwatch.operators.combine import union_all
 from zwatch.functions.time import hour_start
 from zwatch.operators.ranking import top_k
 from zwatch.operators.store import keep_max, merge_into_table
@@ -45,9 +46,7 @@ def rule_hit_rates(raws: dict[str, DataFrame], threshold: float = 3.0) -> DataFr
                           F.count_if("_alert").alias("any"))
         entries = [F.struct(F.lit(n).alias("rule"), F.col(n).alias("matches")) for n in [*names, "any"]]
         parts.append(counts.select(F.lit(domain.name).alias("domain"), "rows", F.inline(F.array(*entries))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.select("domain", "rule", "rows", "matches", percent("matches", "rows").alias("match_pct"))
 
 
@@ -66,9 +65,7 @@ def _feed(domain: Domain, typed: DataFrame, threshold: float) -> DataFrame:
 def unified_alerts(raws: dict[str, DataFrame], threshold: float = 3.0) -> DataFrame:
     """One feed row per alert row and rule that fired: ``domain, timestamp, entity, rule, score``."""
     parts = [_feed(d, _typed(d, raws), threshold) for d in DOMAINS.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -81,9 +78,7 @@ def domain_alert_timeline(raws: dict[str, DataFrame], threshold: float = 3.0) ->
     parts = [rows.groupBy(hour_start("timestamp").alias("hour_start")).agg(F.count(F.lit(1)).alias("alerts"))
              .select(F.lit(d.name).alias("domain"), "hour_start", "alerts")
              for d, rows in _domain_alerts(raws, threshold)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -92,9 +87,7 @@ def entity_alert_ranking(raws: dict[str, DataFrame], k: int = 10, threshold: flo
     parts = [rows.groupBy(F.col(d.entity).alias("entity")).agg(F.count(F.lit(1)).alias("alerts"))
              .select(F.lit(d.name).alias("domain"), "entity", "alerts")
              for d, rows in _domain_alerts(raws, threshold)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     order = [F.col("alerts").desc(), F.col("domain").asc(), F.col("entity").asc_nulls_last()]
     return top_k(out, order, k)
 
@@ -106,9 +99,7 @@ def domain_summary(raws: dict[str, DataFrame], threshold: float = 3.0) -> DataFr
         rows = flagged(domain, _typed(domain, raws), threshold=threshold)
         parts.append(rows.agg(F.count(F.lit(1)).alias("records"), F.count_if("_alert").alias("alerts"))
                      .select(F.lit(domain.name).alias("domain"), "records", "alerts"))
-    per_domain = parts[0]
-    for p in parts[1:]:
-        per_domain = per_domain.unionByName(p)
+    per_domain = union_all(parts)
     # Five rows: the total is a rollup over them.
     summary = per_domain.rollup("domain").agg(F.sum("records").alias("records"), F.sum("alerts").alias("alerts"))
     return summary.select("domain", F.col("records").cast("long").alias("records"),
@@ -155,9 +146,7 @@ def domain_baselines(raws: dict[str, DataFrame]) -> DataFrame:
         entries = [F.struct(F.lit(m).alias("metric"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("mean"),
                             F.col(f"s{i}").alias("stddev")) for i, m in enumerate(domain.saved_metrics)]
         parts.append(typed.agg(*aggs).select(F.lit(domain.name).alias("domain"), F.inline(F.array(*entries))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -177,9 +166,7 @@ def save_alert_tables(raws: dict[str, DataFrame], threshold: float = 3.0) -> Dat
         save_table(alerts(domain, _typed(domain, raws), threshold=threshold), table)
         counts.append(load_table(spark, table).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+    out = union_all(counts)
     return out
 
 

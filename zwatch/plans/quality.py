@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.functions.scores import percent
+from zwatch.operators.combine import union_all
 from zwatch.operators.baseline import BROADCAST_MAX_ROWS
 from zwatch.plans.crossdomain import raw_tables
 from zwatch.plans.domains import DOMAINS
@@ -27,9 +28,7 @@ def cast_failures(raws: dict[str, DataFrame]) -> DataFrame:
         rows = raw.agg(F.count(F.lit(1)).alias("rows"))
         parts.append(failures.crossJoin(rows).select(F.lit(name).alias("domain"), "column_name", "rows",
                                                      F.col("failures").cast("long").alias("failures")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.withColumn("failure_pct", percent("failures", "rows"))
 
 
@@ -48,9 +47,7 @@ def arrival_lateness(raws: dict[str, DataFrame], accuracy: int = 10_000) -> Data
             F.percentile_approx("late", 0.99, accuracy).alias("p99_minutes"),
             F.max("late").alias("max_minutes"),
         ).select(F.lit(name).alias("domain"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
