@@ -50,6 +50,11 @@ def test_sensor_and_guarded_jobs(spark, sf001, scratch_dir):
     guarded = jobs.iot_guarded_alert_job(raw, os.path.join(scratch_dir, "g"))
     plain = alerts(DOMAINS["iot"], DOMAINS["iot"].conform(raw)).drop("location")
     assert per_sensor.alert_count > 0
+    from zwatch.plans import iot
+
+    want = iot.iot_sensor_alerts(raw)
+    assert sorted(per_sensor.alerts.collect(), key=str) == sorted(want.collect(), key=str)
+    assert per_sensor.records == raw.count()
     assert sorted(guarded.alerts.collect(), key=str) == sorted(plain.collect(), key=str)
 
 

@@ -61,3 +61,24 @@ def test_quartiles_of_tiny_columns(spark):
     assert (got["a"].q25, got["a"].q50, got["a"].q75) == (5.0, 5.0, 5.0)
     assert got["b"]["count"] == 0 and got["b"].q50 is None
     assert (got["c"].q25, got["c"].q50, got["c"].q75) == (1.75, 2.5, 4.75)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profile_from_group_statistics_equals_direct_profile(spark, request, folder):
+    from zwatch.operators.profile import group_statistics, profile_from_groups
+
+    path = request.getfixturevalue(folder)
+    raw = iot._raw(spark, path)
+    typed = iot.readings(raw)
+    measures = ["temperature", "humidity", "pressure"]
+    groups = typed.groupBy("sensor_id").agg(*group_statistics(measures))
+    got = {r.column_name: r for r in profile_from_groups(groups, "sensor_id", measures).collect()}
+    want = {r.column_name: r for r in iot.iot_profile(raw).collect()}
+    assert set(got) == set(want)
+    for name, w in want.items():
+        g = got[name]
+        assert (g.rows, g["count"], g.min, g.max, g.min_text, g.max_text) == (
+            w.rows, w["count"], w.min, w.max, w.min_text, w.max_text)
+        for field in ("mean", "stddev"):
+            a, b = g[field], w[field]
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), (name, field, a, b)

@@ -32,7 +32,7 @@ from zwatch.operators.baseline import (
     score_columns,
     stat_columns,
 )
-from zwatch.operators.profile import profile_aggregates, profile_rows
+from zwatch.operators.profile import group_statistics, profile_aggregates, profile_from_groups, profile_rows
 from zwatch.operators.ranking import desc_ties_asc, top_counts, top_k
 from zwatch.operators.rules import holds
 from zwatch.operators.tags import tag_totals
@@ -165,18 +165,26 @@ def alert_job(domain_name: str, raw: DataFrame, output: str, threshold: float =
 
 
 def iot_sensor_alert_job(raw: DataFrame, output: str) -> JobResult:
-    """Per-sensor job: each reading against its own sensor's guarded baseline."""
+    """Per-sensor job: each reading against its own sensor's guarded baseline.
+
+    One grouped pass yields the per-sensor baseline and, combined, the
+    profile of the whole table; a second pass scores and writes the alerts.
+    """
     typed = IOT.conform(raw)
-    cols, text = PROFILE_COLUMNS["iot"]
-    wide = materialize(typed.agg(*profile_aggregates(cols, text)))
-    reports = {"profile": report("iot profile", profile_rows(wide, cols, text))}
-    records = wide.select("_rows").first()[0]
-    scored = group_zscores(typed, IOT.metrics, ["sensor_id"], guard=True)
+    measures = ["temperature", "humidity", "pressure"]
+    groups = materialize(typed.groupBy("sensor_id").agg(*group_statistics(measures)))
+    reports = {"profile": report("iot profile", profile_from_groups(groups, "sensor_id", measures))}
+    records = groups.agg(F.sum("_rows")).first()[0] or 0
+    baseline = groups.select("sensor_id", F.col("temperature_mean").alias("temp_mean"),
+                             F.col("temperature_std").alias("temp_std"), F.col("humidity_mean").alias("humid_mean"),
+                             F.col("humidity_std").alias("humid_std"), "_rows")
+    scored = group_zscores(typed, IOT.metrics, ["sensor_id"], guard=True, baseline=baseline)
     t, h = holds(F.col("temp_zscore") > 3), holds(F.col("humid_zscore") > 3)
     rows = scored.where(t | h).select(*IOT.alert_columns).persist()
     write_csv(rows, output)
     summary = rows.agg(F.count(F.lit(1)).alias("total_anomalies"), F.count_if(t).alias("temp_anomalies"),
                        F.count_if(h).alias("humid_anomalies"))
+    reports["baseline"] = report("iot per-sensor baseline", baseline.drop("_rows"))
     reports["summary"] = report("iot per-sensor summary", summary)
     reports["ranking"] = report("iot per-sensor ranking", top_counts(rows, "sensor_id", "anomaly_count", 5))
     return JobResult("iot", output, records, rows.count(), rows, reports)
