@@ -82,3 +82,22 @@ def test_profile_from_group_statistics_equals_direct_profile(spark, request, fol
         for field in ("mean", "stddev"):
             a, b = g[field], w[field]
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), (name, field, a, b)
+
+
+def test_profile_from_groups_edge_cases(spark):
+    from zwatch.operators.profile import group_statistics, profile, profile_from_groups
+
+    # Made-up rows: a NULL key, a one-value group, NULL measures and an empty table.
+    rows = [("a", 1.0), ("a", 3.0), (None, 10.0), ("b", None), ("c", 7.0), (None, None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    for data in (df, df.limit(0)):
+        groups = data.groupBy("k").agg(*group_statistics(["x"]))
+        got = {r.column_name: r for r in profile_from_groups(groups, "k", ["x"]).collect()}
+        want = {r.column_name: r for r in profile(data, ["k", "x"], text_columns=["k"]).collect()}
+        for name in ("k", "x"):
+            g, w = got[name], want[name]
+            assert (g.rows, g["count"], g.min, g.max, g.min_text, g.max_text) == (
+                w.rows, w["count"], w.min, w.max, w.min_text, w.max_text)
+            assert (g.mean is None) == (w.mean is None) and (g.stddev is None) == (w.stddev is None)
+            if w.stddev is not None:
+                assert abs(g.stddev - w.stddev) < 1e-12 and abs(g.mean - w.mean) < 1e-12
