@@ -105,6 +105,8 @@ def log_incidents(raw: DataFrame, minutes: int = INCIDENT_MINUTES) -> DataFrame:
                          "latency_alerts", "spike_zscore")
 
 
+# Reference SQL (DuckDB dialect) over the raw tables.
+
 _BASE = f"""with r as ({sql.LOGS_TYPED}),
 b as (select avg(response_time_ms) rm, stddev_samp(response_time_ms) rsd, avg(bytes_sent) bm,
              stddev_samp(bytes_sent) bsd from r),
@@ -148,6 +150,8 @@ LOGS_CONFORM_SQL = sql.LOGS_TYPED
 LOG_PROFILE_SQL = sql.profile_sql(sql.LOGS_TYPED, ["server_id", "endpoint", "status_code", "response_time_ms"], ["server_id", "endpoint"])
 
 
+# Entry points over a data folder: read the raw table and run the query.
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LOGS_TABLE)
 

@@ -74,6 +74,8 @@ def order_patterns(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
                          labels.alias("patterns"))
 
 
+# Reference SQL (DuckDB dialect) over the raw tables.
+
 _BASE = f"""with r as ({sql.ORDERS_TYPED}),
 b as (select avg(quantity) qm, stddev_samp(quantity) qsd, avg(discount_pct) dm, stddev_samp(discount_pct) dsd,
              avg(total_amount) am, stddev_samp(total_amount) asd from r),
@@ -112,6 +114,8 @@ ORDER_PROFILE_SQL = sql.profile_sql(sql.ORDERS_TYPED, ["category", "quantity", "
 ORDER_QUARTILES_SQL = sql.quartiles_sql(sql.ORDERS_TYPED, MEASURES)
 
 
+# Entry points over a data folder: read the raw table and run the query.
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ORDERS_TABLE)
 

@@ -78,6 +78,8 @@ def bot_accounts_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     return tag_activity_approx(posts(raw), "hashtags", "is_bot", "user_id", rsd)
 
 
+# Reference SQL (DuckDB dialect) over the raw tables.
+
 _BASE = f"""with r as ({sql.POSTS_TYPED}),
 b as (select avg(likes) lm, stddev_samp(likes) lsd from r),
 s as (select r.*, case when follower_count + 1 <> 0 then (0.7 * likes + 0.3 * retweets) / (follower_count + 1) end
@@ -128,6 +130,8 @@ POST_PROFILE_SQL = sql.profile_sql(sql.POSTS_TYPED.replace(
     ["hashtags", "likes", "retweets", "is_bot"], ["hashtags", "is_bot"])
 
 
+# Entry points over a data folder: read the raw table and run the query.
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, POSTS_TABLE)
 

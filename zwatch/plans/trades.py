@@ -81,6 +81,8 @@ def trade_latest(raw: DataFrame) -> DataFrame:
     return latest_by_key(raw, ["trade_id"], "received_at")
 
 
+# Reference SQL (DuckDB dialect) over the raw tables.
+
 _BASE = f"""with r as ({sql.TRADES_TYPED}),
 b as (select avg(price_change_pct) pm, stddev_samp(price_change_pct) psd, avg(volume) vm, stddev_samp(volume) vsd from r),
 s as (select r.*, {sql.zs('price_change_pct', 'pm', 'psd')} price_zscore, {sql.zs('volume', 'vm', 'vsd')} volume_zscore,
@@ -124,6 +126,8 @@ TRADE_PROFILE_SQL = sql.profile_sql(sql.TRADES_TYPED, ["ticker", "price", "volum
 TRADE_QUARTILES_SQL = sql.quartiles_sql(sql.TRADES_TYPED, MEASURES)
 
 
+# Entry points over a data folder: read the raw table and run the query.
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TRADES_TABLE)
 
