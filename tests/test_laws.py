@@ -94,3 +94,29 @@ def test_bot_activity_counts_posts_per_tag(spark, odd):
     assert set(got) == set(expected)
     for tag, (n, b, users) in expected.items():
         assert (got[tag].posts, got[tag].bot_posts, got[tag].bot_accounts) == (n, b, len(users))
+
+
+def test_trade_corrections_match_pandas(spark, odd):
+    raw = trades._raw(spark, odd)
+    got = {r.trade_id: r for r in trades.trade_corrections(raw).collect()}
+    pdf = trades.trades(raw).toPandas()
+
+    def z(col):
+        values = pdf[col].astype("float64")
+        return ((values - values.mean()) / values.std(ddof=1)).abs()
+
+    pdf["alert"] = ((z("price_change_pct") > 3) | (z("volume") > 3)).fillna(False)
+    want = {}
+    for tid, g in pdf.groupby("trade_id"):
+        versions = g.drop_duplicates("received_at").sort_values("received_at")
+        if len(versions) < 2:
+            continue
+        first, latest = versions.iloc[0], versions.iloc[-1]
+        want[tid] = (len(versions), first.price, latest.price, bool(first.alert), bool(latest.alert))
+    assert set(got) == set(want) and got
+    for tid, (n, p0, p1, a0, a1) in want.items():
+        r = got[tid]
+        assert r.versions == n
+        assert (r.first_price is None and p0 != p0) or r.first_price == p0
+        assert (r.latest_price is None and p1 != p1) or r.latest_price == p1
+        assert (r.first_alert, r.latest_alert, r.alert_changed) == (a0, a1, a0 != a1)

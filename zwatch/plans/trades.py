@@ -170,3 +170,32 @@ def upsert_latest_trades(spark: SparkSession, raw: DataFrame, table: str) -> Dat
 def run_trade_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the trades into a fresh keyed table and return its rows."""
     return upsert_latest_trades(spark, _raw(spark, folder), "trades_latest_" + uuid.uuid4().hex[:12])
+
+
+def trade_corrections(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Trades delivered in more than one version: first against latest version.
+
+    Versions are distinct arrival times of a trade (redelivered copies are
+    one version). Both versions are scored as the trades job scores them
+    (one baseline over all delivered rows), so the report shows whether a
+    correction changed the alert decision. One aggregation per trade keeps
+    only the first and latest version, with partial aggregation.
+    """
+    scored = score(TRADES, trades(raw)).withColumn("_alert", TRADES.alert_test(threshold))
+    version = F.struct("price", "price_change_pct", "volume", "_alert")
+    per_trade = scored.groupBy("trade_id").agg(
+        F.count_distinct("received_at").alias("versions"),
+        F.min_by(version, "received_at").alias("_first"),
+        F.max_by(version, "received_at").alias("_latest"),
+    ).where(F.col("versions") > 1)
+    return per_trade.select(
+        "trade_id", "versions",
+        F.col("_first.price").alias("first_price"), F.col("_latest.price").alias("latest_price"),
+        (F.col("_latest.price") - F.col("_first.price")).alias("price_change"),
+        F.col("_first._alert").alias("first_alert"), F.col("_latest._alert").alias("latest_alert"),
+        (F.col("_first._alert") != F.col("_latest._alert")).alias("alert_changed"),
+    )
+
+
+def run_trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return trade_corrections(_raw(spark, folder))
