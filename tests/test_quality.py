@@ -26,3 +26,42 @@ def test_arrival_lateness(spark, sf001):
     for r in rows.values():
         assert r.rows > 0 and r.max_minutes >= r.p99_minutes >= 0
     assert rows["iot"].max_minutes <= 36 * 60 + 1
+
+
+def test_sensor_health_matches_pandas(spark, odd):
+    import math
+    import re
+
+    import pandas as pd
+
+    from zwatch.plans import iot
+
+    raw = iot._raw(spark, odd)
+    got = {r.sensor_id: r for r in quality.sensor_health(raw).collect()}
+    pdf = raw.toPandas()
+    flags = iot.iot_flags(raw).select("is_anomaly").toPandas()["is_anomaly"]
+    typed = iot.readings(raw).toPandas()
+
+    def bad_number(text):
+        if text is None or text.strip(" \t\n\r\f\v") == "":
+            return False
+        t = text.strip(" \t\n\r\f\v")
+        return not (re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) and math.isfinite(float(t)))
+
+    failed = [
+        bad_number(r.temperature) or bad_number(r.humidity) or bad_number(r.pressure)
+        or (r.timestamp is not None and r.timestamp.strip(" \t\n\r\f\v") != "" and pd.isna(ts))
+        for r, ts in zip(pdf.itertuples(index=False), typed["timestamp"])
+    ]
+    late = [(not pd.isna(ts) and (ra - ts).total_seconds() // 60 > 10)
+            for ts, ra in zip(typed["timestamp"], typed["received_at"])]
+    want = {}
+    for sid, f, l, a in zip(pdf["sensor_id"], failed, late, flags):
+        w = want.setdefault(sid, [0, 0, 0, 0])
+        w[0] += 1
+        w[1] += bool(f)
+        w[2] += bool(l)
+        w[3] += bool(a)
+    assert set(got) == set(want)
+    for sid, (n, f, l, a) in want.items():
+        assert (got[sid].readings, got[sid].failed, got[sid].late, got[sid].alerts) == (n, f, l, a), sid

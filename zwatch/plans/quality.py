@@ -14,8 +14,11 @@ from zwatch.functions.scores import percent
 from zwatch.operators.combine import union_all
 from zwatch.operators.baseline import BROADCAST_MAX_ROWS
 from zwatch.plans.crossdomain import raw_tables
-from zwatch.plans.domains import DOMAINS
+from zwatch.functions.parse import is_cast_failure
+from zwatch.operators.rules import holds
+from zwatch.plans.domains import DOMAINS, IOT, score
 from zwatch.sources.conform import cast_failures as table_cast_failures
+from zwatch.sources.conform import conform
 from zwatch.sources.tables import READINGS, SENSORS, read_table
 
 
@@ -87,3 +90,45 @@ def run_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sensor_registry_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_registry_gaps(read_table(spark, folder, READINGS), read_table(spark, folder, SENSORS))
+
+
+MEASURE_TEXT = ("timestamp", "temperature", "humidity", "pressure")
+
+
+def sensor_health(readings_raw: DataFrame, late_minutes: int = 10) -> DataFrame:
+    """Per sensor: readings and the share that failed to parse, arrived late or alerted.
+
+    ``failed``: any of the time or measure texts is non-empty and does not
+    parse. ``late``: arrival trails event time by more than
+    ``late_minutes``. ``alerts``: rows of the global sensor alert rule.
+    Sensors come worst first (by the sum of the three shares). One
+    aggregation with partial aggregation per sensor; the baseline is the
+    usual one-row broadcast.
+    """
+    carried = {f"_text_{c}": c for c in MEASURE_TEXT}
+    typed = conform(readings_raw, IOT.spec, carried)
+    failed = None
+    for c in MEASURE_TEXT:
+        term = is_cast_failure(F.col(f"_text_{c}"), F.col(c))
+        failed = term if failed is None else failed | term
+    late = holds(F.timestamp_diff("MINUTE", F.col("timestamp"), F.col("received_at")) > late_minutes)
+    scored = score(IOT, typed).select("sensor_id", failed.alias("_failed"), late.alias("_late"),
+                                      IOT.alert_test().alias("_alert"))
+    per_sensor = scored.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if("_failed").alias("failed"),
+        F.count_if("_late").alias("late"),
+        F.count_if("_alert").alias("alerts"),
+    )
+    shares = per_sensor.select(
+        "sensor_id", "readings", "failed", "late", "alerts",
+        percent("failed", "readings").alias("failed_pct"),
+        percent("late", "readings").alias("late_pct"),
+        percent("alerts", "readings").alias("alert_pct"),
+    )
+    badness = F.col("failed_pct") + F.col("late_pct") + F.col("alert_pct")
+    return shares.orderBy(badness.desc(), F.col("sensor_id").asc_nulls_last())
+
+
+def run_sensor_health(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_health(read_table(spark, folder, READINGS))
