@@ -80,3 +80,25 @@ def test_job_on_csv_export_equals_job_on_parquet(spark, odd, scratch_dir, domain
     from_csv = jobs.alert_job(domain, read_raw_csv(spark, export), os.path.join(scratch_dir, "a"))
     from_parquet = alerts(DOMAINS[domain], DOMAINS[domain].conform(raw))
     assert sorted(from_csv.alerts.collect(), key=str) == sorted(from_parquet.collect(), key=str)
+
+
+def test_reports_with_a_row_per_value_are_whole(spark, scratch_dir):
+    readings = spark.range(400).selectExpr(
+        "'2026-03-01 00:00:00' timestamp", "concat('S', id % 100) sensor_id", "string(20 + id % 7) temperature",
+        "string(50 + id % 5) humidity", "'1013' pressure", "'001' location", "timestamp_ntz'2026-03-01' received_at")
+    per_sensor = jobs.iot_sensor_alert_job(readings, os.path.join(scratch_dir, "sensors"))
+    assert per_sensor.reports["baseline"].count() == 100
+    assert per_sensor.reports["summary"][0].total_readings == 400
+    orders = spark.range(400).selectExpr(
+        "id order_id", "'2026-03-01 00:00:00' timestamp", "'C1' customer_id", "'P' product",
+        "concat('K', id % 80) category", "'1' quantity", "'2.5' unit_price", "'0' discount_pct", "'2.5' total_amount")
+    assert jobs.alert_job("orders", orders, os.path.join(scratch_dir, "orders")).reports["category_revenue"].count() == 80
+
+
+@pytest.mark.parametrize("threshold", [2.0, 4.0])
+def test_sensor_summary_follows_the_threshold(spark, sf0001, scratch_dir, threshold):
+    raw = read_table(spark, sf0001, "sensor_readings")
+    result = jobs.alert_job("iot", raw, os.path.join(scratch_dir, "iot"), threshold)
+    summary = result.reports["summary"][0]
+    assert summary.total == raw.count() and summary.total_alerts == result.alert_count
+    assert summary.temp_alerts == result.alerts.where(f"temp_zscore > {threshold}").count()

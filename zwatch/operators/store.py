@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.session import checkpoint_dir, materialize
-from zwatch.sources.io import stored_table, table_location
+from zwatch.sources.io import table_at, table_location
 
 BUCKET = "_bucket"
 # Buckets of a store; size them so that one bucket holds roughly 1 GB.
@@ -52,7 +52,8 @@ def merge_into_table(
     columns = incoming.columns
     rest = [c for c in columns if c not in key]
     tagged = incoming.withColumn(BUCKET, bucket_of(key, buckets))
-    stored = stored_table(spark, name)
+    # Read by path: a catalog may not know the table, or not all of its buckets.
+    stored = table_at(spark, table_location(spark, name))
     combined = tagged
     if stored is not None:
         # At most ``buckets`` values: the touched buckets prune the stored partitions.
@@ -67,11 +68,11 @@ def merge_into_table(
         writer.mode("overwrite").saveAsTable(name)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
-        else:
+        if not spark.catalog.tableExists(name):
             spark.catalog.createTable(name, path=table_location(spark, name), source="parquet")
-    return stored_table(spark, name).select(*columns)
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+    return table_at(spark, table_location(spark, name)).select(*columns)
 
 
 def keep_latest(version: str) -> Callable[[list[str]], list[Column]]:

@@ -127,8 +127,12 @@ def cross_domain_correlation(readings_raw: DataFrame, trades_raw: DataFrame) ->
         F.covar_samp("a", "b").alias("_cov"),
         F.stddev_samp("a").alias("_sa"),
         F.stddev_samp("b").alias("_sb"),
+        F.max(F.abs("a")).alias("_ma"),
+        F.max(F.abs("b")).alias("_mb"),
     )
-    r = F.when((F.col("buckets") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0),
+    # Means of a constant differ in their last bits, which is no variation.
+    varies = [F.col(f"_s{x}") > 1e-12 * F.col(f"_m{x}") for x in "ab"]
+    r = F.when((F.col("buckets") >= 2) & varies[0] & varies[1],
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_cov") / (F.col("_sa") * F.col("_sb")))))
     return stats.select(F.lit("temperature").alias("metric_a"), F.lit("price_change_pct").alias("metric_b"),
                         "buckets", r.alias("correlation"))
@@ -254,8 +258,7 @@ def run_entity_alert_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cross_domain_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    raws = raw_tables(spark, folder)
-    return cross_domain_correlation(raws["iot"], raws["trades"])
+    return cross_domain_correlation(*(read_table(spark, folder, DOMAINS[d].table) for d in ("iot", "trades")))
 
 
 def run_baseline_save(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ deviation is zero or undefined.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -314,5 +316,5 @@ def run_iot_score_saved_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the readings' baseline rows, then score the readings against the saved table."""
     from zwatch.plans.crossdomain import save_baselines
 
-    saved = save_baselines({"iot": _raw(spark, folder)}, "iot_saved_baseline")
+    saved = save_baselines({"iot": _raw(spark, folder)}, f"iot_saved_baseline_{uuid.uuid4().hex[:12]}")
     return iot_alerts_saved_baseline(_raw(spark, folder), saved)

@@ -41,7 +41,7 @@ from zwatch.plans.domains import DOMAINS, IOT, Domain, alerts
 from zwatch.session import materialize, work_dir
 from zwatch.sources.conform import conform
 from zwatch.sources.io import save_table, write_csv
-from zwatch.sources.report import report
+from zwatch.sources.report import report, write_report
 from zwatch.sources.tables import read_raw, read_table, table_path
 
 log = logging.getLogger("zwatch")
@@ -80,7 +80,7 @@ def _extra_counters(domain: Domain) -> dict[str, Column]:
 
 
 def run_domain_job(domain: Domain, raw: DataFrame, output: str, threshold: float = 3.0,
-                   extra_reports: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None) -> JobResult:
+                   extra_reports: Callable[[DataFrame, DataFrame, int, float], dict[str, DataFrame]] | None = None) -> JobResult:
     """Profile, fit, score and write one domain's alerts; return counts and reports.
 
     The alert CSV replaces what ``output`` held before, as a rerun of the
@@ -112,44 +112,56 @@ def run_domain_job(domain: Domain, raw: DataFrame, output: str, threshold: float
     log.info("%s: %d records, %d alerts (%s%%)", domain.name, records, alert_count, rate)
     reports["alert_rate"] = [{"records": records, "alerts": alert_count, "alert_pct": rate}]
     if extra_reports:
-        for title, frame in extra_reports(typed, rows).items():
+        for title, frame in extra_reports(typed, rows, records, threshold).items():
             reports[title] = report(f"{domain.name} {title}", frame)
+    for title, frame in GROWING_REPORTS.get(domain.name, lambda _: {})(typed).items():
+        reports[title] = write_report(f"{domain.name} {title}", frame, f"{output.rstrip('/')}_{title}")
     return JobResult(domain.name, output, records, alert_count, rows, reports)
 
 
-def _iot_reports(typed: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
-    t, h = holds(F.col("temp_zscore") > 3), holds(F.col("humid_zscore") > 3)
+def _with_rates(counts: DataFrame, records: int, total: str) -> DataFrame:
+    """The counts of alert rows, with all records as ``total`` and each count's percentage of them."""
+    rates = [percent(F.col(c), F.lit(records)).alias(c.rsplit("_", 1)[0] + "_pct") for c in counts.columns]
+    return counts.select(F.lit(records).cast("long").alias(total), "*", *rates)
+
+
+def _iot_reports(typed: DataFrame, rows: DataFrame, records: int, threshold: float) -> dict[str, DataFrame]:
+    t, h = holds(F.col("temp_zscore") > threshold), holds(F.col("humid_zscore") > threshold)
     summary = rows.agg(F.count_if(t).alias("temp_alerts"), F.count_if(h).alias("humid_alerts"),
                        F.count(F.lit(1)).alias("total_alerts"))
-    return {"summary": summary, "top_sensors": top_counts(rows, "sensor_id", "alerts", 5)}
+    return {"summary": _with_rates(summary, records, "total"),
+            "top_sensors": top_counts(rows, "sensor_id", "alerts", 5)}
 
 
-def _trade_reports(typed: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+def _trade_reports(typed: DataFrame, rows: DataFrame, records: int, threshold: float) -> dict[str, DataFrame]:
     order = desc_ties_asc("price_zscore", ["timestamp", "ticker", "price", "volume", "price_change_pct",
                                            "volume_zscore"])
     return {"top_moves": top_k(rows, order, 20)}
 
 
-def _order_reports(typed: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+def _order_reports(typed: DataFrame, rows: DataFrame, records: int, threshold: float) -> dict[str, DataFrame]:
     cols = ["timestamp", "customer_id", "product", "quantity", "discount_pct", "total_amount",
             "qty_zscore", "disc_zscore", "amt_zscore"]
+    ties = [c for c in cols if c != "qty_zscore"]
+    return {"top_fraud": top_k(rows.select(*cols), desc_ties_asc("qty_zscore", ties), 20)}
+
+
+def _order_growing_reports(typed: DataFrame) -> dict[str, DataFrame]:
     revenue = typed.groupBy("category").agg(F.sum("total_amount").alias("total_revenue"),
                                             F.count(F.lit(1)).alias("order_count"),
                                             F.avg("total_amount").alias("avg_order_value"))
-    ties = [c for c in cols if c != "qty_zscore"]
-    return {"top_fraud": top_k(rows.select(*cols), desc_ties_asc("qty_zscore", ties), 20),
-            "category_revenue": revenue.orderBy(F.col("total_revenue").desc_nulls_last())}
+    return {"category_revenue": revenue.orderBy(F.col("total_revenue").desc_nulls_last())}
 
 
-def _log_reports(typed: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+def _log_reports(typed: DataFrame, rows: DataFrame, records: int, threshold: float) -> dict[str, DataFrame]:
     cols = ["timestamp", "server_id", "endpoint", "status_code", "response_time_ms", "rt_zscore"]
     critical = rows.where(holds(F.col("status_code") >= 400) | holds(F.col("rt_zscore") > 5)).select(*cols)
     return {"critical": top_k(critical, desc_ties_asc("rt_zscore", cols[:-1]), 10)}
 
 
-def _post_reports(typed: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+def _post_reports(typed: DataFrame, rows: DataFrame, records: int, threshold: float) -> dict[str, DataFrame]:
     cols = ["timestamp", "user_id", "hashtags", "likes", "retweets", "likes_zscore"]
-    viral = rows.where(F.col("likes_zscore") > 3).select(*cols)
+    viral = rows.where(F.col("likes_zscore") > threshold).select(*cols)
     tags = tag_totals(typed, "hashtags", "likes")
     return {"top_viral": top_k(viral, desc_ties_asc("likes_zscore", cols[:-1]), 10),
             "hashtags": top_k(tags, [F.col("total_engagement").desc_nulls_last(), F.col("hashtag")], 10)}
@@ -157,6 +169,8 @@ def _post_reports(typed: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
 
 EXTRA_REPORTS = {"iot": _iot_reports, "trades": _trade_reports, "orders": _order_reports,
                  "logs": _log_reports, "posts": _post_reports}
+# Reports with a row per value of a column: written beside the alerts instead of logged.
+GROWING_REPORTS = {"orders": _order_growing_reports}
 
 
 def alert_job(domain_name: str, raw: DataFrame, output: str, threshold: float = 3.0) -> JobResult:
@@ -184,8 +198,9 @@ def iot_sensor_alert_job(raw: DataFrame, output: str) -> JobResult:
     write_csv(rows, output)
     summary = rows.agg(F.count(F.lit(1)).alias("total_anomalies"), F.count_if(t).alias("temp_anomalies"),
                        F.count_if(h).alias("humid_anomalies"))
-    reports["baseline"] = report("iot per-sensor baseline", baseline.drop("_rows"))
-    reports["summary"] = report("iot per-sensor summary", summary)
+    reports["baseline"] = write_report("iot per-sensor baseline", baseline.drop("_rows"),
+                                       f"{output.rstrip('/')}_baseline")
+    reports["summary"] = report("iot per-sensor summary", _with_rates(summary, records, "total_readings"))
     reports["ranking"] = report("iot per-sensor ranking", top_counts(rows, "sensor_id", "anomaly_count", 5))
     return JobResult("iot", output, records, rows.count(), rows, reports)
 

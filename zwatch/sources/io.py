@@ -7,6 +7,7 @@ leaves exactly the output of the successful run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Times are written with full microsecond precision, and text keeps its
@@ -22,6 +23,11 @@ CSV_OPTIONS = {
 }
 
 
+# Given as the null marker when reading, so that quoted empty text stays empty
+# text; only fields with nothing between the commas are NULL.
+NO_TEXT = "\0"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headered CSV folder, replacing earlier output.
 
@@ -34,7 +40,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a folder written by ``write_csv`` with its typed schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+            .option("nullValue", NO_TEXT).csv(path))
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -54,14 +61,21 @@ def save_table(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
 
 
+def table_at(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows at a path; None if there are none yet. Other failures are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
     """The table by name, or from its location when the catalog does not know it; None if absent."""
     if spark.catalog.tableExists(name):
         return spark.table(name)
-    try:
-        return spark.read.parquet(table_location(spark, name))
-    except Exception:
-        return None
+    return table_at(spark, table_location(spark, name))
 
 
 def load_table(spark: SparkSession, name: str) -> DataFrame:

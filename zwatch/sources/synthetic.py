@@ -22,19 +22,17 @@ from zwatch.operators.ranking import row_numbers
 
 SENSOR_BLOCK = 14_400  # consecutive one-minute readings per sensor before the next sensor
 
-# Web endpoints, methods and client strings of the synthetic server logs.
-ENDPOINTS = ["/api/v1/users", "/api/v1/orders", "/dashboard", "/login", "/checkout",
-             "/api/v2/products", "/search", "/cart", "/profile", "/admin"]
 METHODS = ["GET", "POST"]
-USER_AGENTS = ["Mozilla/5.0 (Chrome)", "Mozilla/5.0 (Safari)", "curl/7.68", "PostmanRuntime"]
+N_ENDPOINTS, N_AGENTS = 10, 4
+# Tags of normal posts; viral posts use the first of them and one more, pump posts two others.
+N_NORMAL_TAGS = 10
 
-# Hashtags of normal posts, the viral pair (one shared with the normal set),
-# the fixed pair of bot pump posts, and post topics.
-NORMAL_TAGS = ["#AI", "#MachineLearning", "#DataScience", "#Python", "#Spark",
-               "#DevOps", "#Cloud", "#Kubernetes", "#Docker", "#BigData"]
-VIRAL_TAGS = ["#AI", "#CryptoBoom"]
-PUMP_TAGS = ["#CryptoPump", "#BuyNow"]
-TOPICS = ["tech", "ai", "crypto", "gaming", "sports", "music"]
+
+def commonest(values: DataFrame, column: str, k: int) -> list[str]:
+    """The k commonest values of a text column, filled up with numbered names if it has fewer."""
+    counts = values.where(F.length(column) > 0).groupBy(column).count()
+    found = [row[0] for row in counts.orderBy(F.desc("count"), column).limit(k).collect()]
+    return found + [f"{column}{i}" for i in range(len(found), k)]
 
 
 def _ts(value: str) -> Column:
@@ -172,6 +170,7 @@ def synth_logs(logs: DataFrame, n: int, seed: int = 42, start: str = "2026-03-17
     """Requests for the servers seen in ``logs``: 1% attack, 0.495% outage, the rest normal."""
     spark = logs.sparkSession
     servers, size = indexed_values(logs.select("server_id"), "server_id")
+    endpoints, agents = commonest(logs, "endpoint", N_ENDPOINTS), commonest(logs, "user_agent", N_AGENTS)
     seconds = int(span.total_seconds())
     regime = R.uniform(seed, "regime", "id")
     attack = regime < 0.01
@@ -190,15 +189,15 @@ def synth_logs(logs: DataFrame, n: int, seed: int = 42, start: str = "2026-03-17
         "id",
         R.choice_index(size, seed, "server", "id").alias("_idx"),
         _plus(_ts(start), seconds=R.choice_index(seconds, seed, "time", "id").cast("int")).alias("timestamp"),
-        F.element_at(F.array(*[F.lit(e) for e in ENDPOINTS]),
-                     (R.choice_index(len(ENDPOINTS), seed, "endpoint", "id") + 1).cast("int")).alias("endpoint"),
+        F.element_at(F.array(*[F.lit(e) for e in endpoints]),
+                     (R.choice_index(len(endpoints), seed, "endpoint", "id") + 1).cast("int")).alias("endpoint"),
         F.element_at(F.array(*[F.lit(m) for m in METHODS]),
                      (R.choice_index(2, seed, "method", "id") + 1).cast("int")).alias("method"),
         status.cast("int").alias("status_code"),
         F.round(latency, 2).alias("response_time_ms"),
         R.normal(5000, 2000, seed, "bytes", "id").alias("bytes_sent"),
-        F.element_at(F.array(*[F.lit(a) for a in USER_AGENTS]),
-                     (R.choice_index(len(USER_AGENTS), seed, "agent", "id") + 1).cast("int")).alias("user_agent"),
+        F.element_at(F.array(*[F.lit(a) for a in agents]),
+                     (R.choice_index(len(agents), seed, "agent", "id") + 1).cast("int")).alias("user_agent"),
         F.format_string("192.168.%d.%d", R.choice_index(255, seed, "ip_a", "id") + 1,
                         R.choice_index(255, seed, "ip_b", "id") + 1).alias("ip_address"),
     )
@@ -220,14 +219,17 @@ def synth_posts(posts: DataFrame, n: int, seed: int = 42, start: str = "2026-03-
     """Posts by the users seen in ``posts``: 2% viral, 0.98% bot pump, the rest normal."""
     spark = posts.sparkSession
     users, size = indexed_values(posts.select("user_id"), "user_id")
+    known = commonest(posts.select(F.explode(F.split("hashtags", r"\|")).alias("tag")), "tag", N_NORMAL_TAGS + 3)
+    normal_tags, viral_tags, pump_tags = known[:N_NORMAL_TAGS], [known[0], known[-3]], known[-2:]
+    topics = [tag.lstrip("#").lower() for tag in normal_tags]
     seconds = int(span.total_seconds())
     regime = R.uniform(seed, "regime", "id")
     viral = regime < 0.02
     pump = (regime >= 0.02) & (regime < 0.0298)
     tags = (
-        F.when(viral, _draw_tags(VIRAL_TAGS, F.lit(3), seed, "viral_tag"))
-        .when(pump, F.array(*[F.lit(t) for t in PUMP_TAGS]))
-        .otherwise(_draw_tags(NORMAL_TAGS, (R.choice_index(4, seed, "n_tags", "id") + 1).cast("int"), seed, "tag"))
+        F.when(viral, _draw_tags(viral_tags, F.lit(3), seed, "viral_tag"))
+        .when(pump, F.array(*[F.lit(t) for t in pump_tags]))
+        .otherwise(_draw_tags(normal_tags, (R.choice_index(4, seed, "n_tags", "id") + 1).cast("int"), seed, "tag"))
     )
     likes = (
         F.when(viral, R.exponential(5000, seed, "likes", "id"))
@@ -236,8 +238,8 @@ def synth_posts(posts: DataFrame, n: int, seed: int = 42, start: str = "2026-03-
     )
     bot_draw = R.uniform(seed, "bot", "id")
     is_bot = F.when(viral, bot_draw < 0.3).when(pump, F.lit(True)).otherwise(bot_draw < 0.05)
-    topic = F.element_at(F.array(*[F.lit(t) for t in TOPICS]),
-                         (R.choice_index(len(TOPICS), seed, "topic", "id") + 1).cast("int"))
+    topic = F.element_at(F.array(*[F.lit(t) for t in topics]),
+                         (R.choice_index(len(topics), seed, "topic", "id") + 1).cast("int"))
     rows = _base(spark, n, partitions).select(
         "id",
         R.choice_index(size, seed, "user", "id").alias("_idx"),

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zwatch.sources.io import NO_TEXT
+
 READINGS = "sensor_readings"
 SENSORS = "sensors"
 TRADES = "trades"
@@ -32,7 +34,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     ``007``; the conform step casts by name afterwards.
     """
     return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+            .option("multiLine", True).option("nullValue", NO_TEXT).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

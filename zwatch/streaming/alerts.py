@@ -40,6 +40,9 @@ def run_to_sink(df: DataFrame, sink: str, checkpoint: str, output_mode: str = "a
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        late = sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+        if late:
+            raise RuntimeError(f"{late} rows came after the watermark and were dropped; the sink at {sink} lacks them")
     return query
 
 

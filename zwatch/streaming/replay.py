@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from zwatch.functions.time import hour_start
 
 from zwatch.plans import logs as logs_plan
-from zwatch.plans.crossdomain import raw_tables, save_baselines
+from zwatch.plans.crossdomain import save_baselines
 from zwatch.plans.domains import DOMAINS, IOT, LOGS, score
 from zwatch.session import work_dir
-from zwatch.sources.tables import stream_table
+from zwatch.sources.tables import read_table, stream_table
 from zwatch.streaming.alerts import alert_stream, frozen_baseline, run_to_sink
 from zwatch.streaming.dedup import dedup_stream
 from zwatch.streaming.windows import close_open_windows, incident_windows, sensor_alert_windows
@@ -28,7 +28,9 @@ from zwatch.streaming.windows import close_open_windows, incident_windows, senso
 
 
 # Files per micro-batch when a stored table is replayed: a backlog of any
-# size is split into bounded batches (about 128 GB at 128 MB per file).
+# size is split into bounded batches (about 128 GB at 128 MB per file). Only
+# for queries without state: a stored table's files are in no order of time, so
+# with a watermark all of them belong in one batch, or rows would count as late.
 FILES_PER_TRIGGER = 1000
 
 
@@ -37,8 +39,8 @@ def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _saved_baseline(spark: SparkSession, folder: str, domain_name: str) -> DataFrame:
-    raw = raw_tables(spark, folder)[domain_name]
-    return save_baselines({domain_name: raw}, f"{domain_name}_stream_baseline")
+    raw = read_table(spark, folder, DOMAINS[domain_name].table)
+    return save_baselines({domain_name: raw}, f"{domain_name}_stream_baseline_{uuid.uuid4().hex[:12]}")
 
 
 def _run_folder(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -78,8 +80,8 @@ def run_log_incidents_stream(spark: SparkSession, folder: str) -> DataFrame:
     saved = _saved_baseline(spark, folder, "logs")
     baseline = frozen_baseline(saved, LOGS)
     sink, checkpoint = _run_folder(spark, "log_incidents_stream")
-    run_to_sink(incident_windows(_source(spark, folder, LOGS.table), baseline), sink, checkpoint)
-    raw = raw_tables(spark, folder)["logs"]
+    run_to_sink(incident_windows(stream_table(spark, folder, LOGS.table), baseline), sink, checkpoint)
+    raw = read_table(spark, folder, LOGS.table)
     complete = logs_plan.incident_counts(score(LOGS, LOGS.conform(raw), baseline))
     return close_open_windows(spark.read.parquet(sink), complete, ["server_id", "bucket_start"])
 
@@ -88,8 +90,8 @@ def run_sensor_alert_windows_stream(spark: SparkSession, folder: str) -> DataFra
     saved = _saved_baseline(spark, folder, "iot")
     baseline = frozen_baseline(saved, IOT)
     sink, checkpoint = _run_folder(spark, "sensor_alert_windows_stream")
-    run_to_sink(sensor_alert_windows(_source(spark, folder, IOT.table), baseline), sink, checkpoint)
-    raw = raw_tables(spark, folder)["iot"]
+    run_to_sink(sensor_alert_windows(stream_table(spark, folder, IOT.table), baseline), sink, checkpoint)
+    raw = read_table(spark, folder, IOT.table)
     scored = score(IOT, IOT.conform(raw), baseline).where(F.col("timestamp").isNotNull())
     complete = scored.groupBy("sensor_id", hour_start("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(IOT.alert_test()).alias("alerts"))
@@ -98,5 +100,5 @@ def run_sensor_alert_windows_stream(spark: SparkSession, folder: str) -> DataFra
 
 def run_readings_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _run_folder(spark, "readings_stream_dedup")
-    run_to_sink(dedup_stream(_source(spark, folder, IOT.table)), sink, checkpoint)
+    run_to_sink(dedup_stream(stream_table(spark, folder, IOT.table)), sink, checkpoint)
     return spark.read.parquet(sink)
