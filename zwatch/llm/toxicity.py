@@ -160,7 +160,7 @@ def word_forms(text: str) -> set[str]:
 def learn_insults(train: DataFrame) -> dict[str, float]:
     """Log-odds of the word forms that mark toxic texts (text, toxic).
 
-    Toxic texts that are near copies of each other share the form of the
+    Toxic texts that are near copies of each other share the three words of the
     smallest checksum, and count once.
     """
 
@@ -168,7 +168,9 @@ def learn_insults(train: DataFrame) -> dict[str, float]:
         for batch in batches:
             for text in batch["text"]:
                 forms = list(word_forms(text.as_py()))
-                family = min((zlib.crc32(form.encode()) for form in forms), default=0)
+                words = WORD.findall(text.as_py().lower())
+                family = min((zlib.crc32(" ".join(three).encode()) for three in zip(words, words[1:], words[2:])),
+                             default=0)
                 yield pa.RecordBatch.from_arrays([pa.array([family] * len(forms), pa.int64()),
                                                   pa.array(forms, pa.string())], names=["family", "form"])
 
