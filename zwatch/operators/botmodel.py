@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from zwatch.functions.scores import weighted_ratio
 from zwatch.operators.tags import split_tags
+from zwatch.sources.staging import stored
 
 NUMERIC = ["log_likes", "log_retweets", "log_followers", "log_engagement", "text_length", "n_tags",
            "no_followers", "no_likes"]
@@ -55,8 +56,9 @@ def _pipeline() -> Pipeline:
 def score_bots(posts: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
     """``post_id, bot_probability, predicted_bot`` for every distinct post."""
     distinct = posts.dropDuplicates(["post_id"])
-    feats = post_features(distinct).withColumn(
-        "_fold", F.pmod(F.xxhash64(F.lit(seed), F.col("post_id")), F.lit(folds)).cast("int"))
+    # Read by every fold's training and scoring.
+    feats = stored(post_features(distinct).withColumn(
+        "_fold", F.pmod(F.xxhash64(F.lit(seed), F.col("post_id")), F.lit(folds)).cast("int")), "post-features")
     labelled = feats.where(F.col("is_bot").isNotNull()).withColumn("label", F.col("is_bot").cast("double"))
     # The labelled features are read by every fold's fit; keep them while training only.
     labelled = labelled.persist()

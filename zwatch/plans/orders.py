@@ -6,10 +6,11 @@ orders; flagged orders stay in the baseline and in the revenue roll-up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zwatch.operators.baseline import fit_baseline
+from zwatch.functions.time import as_event_time
+from zwatch.operators.baseline import attach_baseline, fit_baseline
 from zwatch.operators.profile import profile
 from zwatch.operators.quantiles import exact_quartiles
 from zwatch.operators.ranking import desc_ties_asc, top_k
@@ -74,6 +75,27 @@ def order_patterns(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
                          labels.alias("patterns"))
 
 
+def split_bulk_orders(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Small orders that reach a bulk order's quantity with others of the last 24 hours.
+
+    Orders count together when customer and product are equal. Each order is
+    also laid into the next day, so that a day holds all that its orders look
+    back on and a busy customer's orders spread over as many tasks as days.
+    """
+    limit = order_baseline(raw).select((F.col("qty_mean") + threshold * F.col("qty_std")).alias("limit"))
+    small = attach_baseline(orders(raw.dropDuplicates()), limit).where(
+        (F.col("quantity") <= F.col("limit")) & F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
+    second = F.unix_seconds(as_event_time("timestamp"))
+    laid = small.select("order_id", "customer_id", "product", "timestamp", "quantity", "limit", second.alias("_second"),
+                        F.explode(F.array(F.lit(0), F.lit(1))).alias("_later")).withColumn(
+        "_day", F.date_add(F.col("timestamp").cast("date"), F.col("_later")))
+    last_day = Window.partitionBy("customer_id", "product", "_day").orderBy("_second").rangeBetween(-86_400, 0)
+    summed = laid.withColumns({"orders_24h": F.count(F.lit(1)).over(last_day),
+                               "units_24h": F.sum("quantity").over(last_day)})
+    return summed.where((F.col("_later") == 0) & (F.col("units_24h") > F.col("limit"))).select(
+        "order_id", "customer_id", "product", "timestamp", "quantity", "orders_24h", "units_24h")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables.
 
 _BASE = f"""with r as ({sql.ORDERS_TYPED}),
@@ -148,3 +170,7 @@ def run_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_order_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return order_patterns(_raw(spark, folder))
+
+
+def run_split_bulk_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return split_bulk_orders(_raw(spark, folder))

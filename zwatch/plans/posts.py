@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.functions.scores import percent
+from zwatch.operators.components import components
 from zwatch.operators.profile import profile
 from zwatch.operators.ranking import desc_ties_asc, top_k
 from zwatch.operators.rules import holds
+from zwatch.operators.sessions import link_close
 from zwatch.operators.tags import explode_tags, tag_activity, tag_activity_approx, tag_totals
 from zwatch.plans import sql
 from zwatch.plans.domains import POSTS, alerts, score
 from zwatch.sources.conform import KEEP, POSTS_SPEC, TableSpec, cast_failures, conform
 from zwatch.sources.report import report
+from zwatch.sources.staging import broadcast_if_small, stored
 from zwatch.sources.tables import POSTS as POSTS_TABLE
 from zwatch.sources.tables import read_table
 
@@ -183,3 +186,26 @@ def post_bot_model(raw: DataFrame, folds: int = 3) -> DataFrame:
 
 def run_post_bot_model(spark: SparkSession, folder: str) -> DataFrame:
     return post_bot_model(_raw(spark, folder))
+
+
+def bot_networks(raw: DataFrame, window_minutes: int = 10) -> DataFrame:
+    """Bot-labelled accounts and the network that each belongs to.
+
+    Accounts are tied together by posting the same text at most
+    ``window_minutes`` apart, over any number of such links. A network is named
+    after its smallest ``user_id``; an account without links is one of its own.
+    """
+    bots = posts(raw).where(F.col("is_bot") & F.col("timestamp").isNotNull() & F.col("text").isNotNull())
+    # Texts can be long: their digests are compared instead.
+    points = stored(bots.select(F.unhex(F.sha2("text", 256)).alias("digest"), "timestamp", "user_id").distinct(),
+                    "bot-posts")
+    links = stored(link_close(points, ["digest"], "user_id", F.make_dt_interval(mins=F.lit(window_minutes))), "bot-links")
+    found = broadcast_if_small(components(links).withColumnRenamed("node", "user_id"))
+    accounts = stored(points.select("user_id").distinct().join(found, "user_id", "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("network_id")), "bot-accounts")
+    sizes = accounts.groupBy("network_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return accounts.join(sizes, "network_id").select("user_id", "network_id", "accounts")
+
+
+def run_bot_networks(spark: SparkSession, folder: str) -> DataFrame:
+    return bot_networks(_raw(spark, folder))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zwatch.functions.scores import signed_zscore
+from zwatch.functions.time import bucket_start
 from zwatch.operators.baseline import fit_baseline, group_zscores
 from zwatch.operators.dedup import latest_by_key
 from zwatch.operators.profile import profile
@@ -24,6 +25,7 @@ from zwatch.plans import sql
 from zwatch.plans.domains import TRADES, alerts, score
 from zwatch.sources.conform import TRADES_SPEC, cast_failures, conform
 from zwatch.sources.report import report
+from zwatch.sources.staging import broadcast_if_small, stored
 from zwatch.sources.tables import TRADES as TRADES_TABLE
 from zwatch.sources.tables import read_table
 
@@ -178,16 +180,18 @@ def trade_corrections(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
     Versions are distinct arrival times of a trade (redelivered copies are
     one version). Both versions are scored as the trades job scores them
     (one baseline over all delivered rows), so the report shows whether a
-    correction changed the alert decision. One aggregation per trade keeps
-    only the first and latest version, with partial aggregation.
+    correction changed the alert decision. A first aggregation of ids and
+    arrival times finds the few corrected trades; only their rows are compared.
     """
+    corrected = stored(raw.groupBy("trade_id").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+                       .where("first < last").select("trade_id"), "corrected-trades")
     scored = score(TRADES, trades(raw)).withColumn("_alert", TRADES.alert_test(threshold))
     version = F.struct("price", "price_change_pct", "volume", "_alert")
-    per_trade = scored.groupBy("trade_id").agg(
+    per_trade = scored.join(broadcast_if_small(corrected), "trade_id", "left_semi").groupBy("trade_id").agg(
         F.count_distinct("received_at").alias("versions"),
         F.min_by(version, "received_at").alias("_first"),
         F.max_by(version, "received_at").alias("_latest"),
-    ).where(F.col("versions") > 1)
+    )
     return per_trade.select(
         "trade_id", "versions",
         F.col("_first.price").alias("first_price"), F.col("_latest.price").alias("latest_price"),
@@ -199,3 +203,35 @@ def trade_corrections(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def run_trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return trade_corrections(_raw(spark, folder))
+
+
+def trade_bars(raw: DataFrame, minutes: int = 5) -> DataFrame:
+    """Price bars per ticker on the current version of every trade.
+
+    ``max_fall_pct`` is the deepest fall from a price of the bar to a later one.
+    Trades without a time or a positive price are left out.
+    """
+    priced = trades(trade_latest(raw)).where(F.col("timestamp").isNotNull() & (F.col("price") > 0)).withColumn(
+        "bar_start", bucket_start("timestamp", minutes))
+    order = F.struct("timestamp", "trade_id")
+    so_far = F.max("price").over(Window.partitionBy("ticker", "bar_start").orderBy("timestamp", "trade_id"))
+    weighted = F.sum(F.col("price") * F.col("volume"))
+    return priced.withColumn("fall", 100 * (so_far - F.col("price")) / so_far).groupBy("ticker", "bar_start").agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"), F.count(F.lit(1)).alias("trades"), F.sum("volume").alias("volume"),
+        F.try_divide(weighted, F.sum("volume")).alias("vwap"), F.max("fall").alias("max_fall_pct"))
+
+
+TRADE_BARS_SQL = f"""with r as ({sql.TRADES_TYPED}),
+t as (select * exclude (rn), time_bucket(interval 5 minutes, "timestamp") bar_start from (
+        select *, row_number() over (partition by trade_id order by received_at desc) rn from r)
+      where rn = 1 and "timestamp" is not null and price > 0),
+f as (select *, max(price) over (partition by ticker, bar_start order by "timestamp", trade_id) top from t)
+select ticker, bar_start, arg_min(price, ("timestamp", trade_id)) open, max(price) high, min(price) low,
+  arg_max(price, ("timestamp", trade_id)) "close", count(*) trades, sum(volume)::bigint volume,
+  case when sum(volume) <> 0 then sum(price * volume) / sum(volume) end vwap, max(100 * (top - price) / top) max_fall_pct
+from f group by 1, 2"""
+
+
+def run_trade_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return trade_bars(_raw(spark, folder))

@@ -7,6 +7,8 @@ leaves exactly the output of the successful run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,10 +57,10 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{root}/zwatch_tables/{name}"
 
 
-def save_table(df: DataFrame, name: str) -> None:
+def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Save as a catalog table, replacing earlier contents."""
     location = table_location(df.sparkSession, name)
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).option("path", location).saveAsTable(name)
 
 
 def table_at(spark: SparkSession, path: str) -> DataFrame | None:

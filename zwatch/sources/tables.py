@@ -13,6 +13,7 @@ from zwatch.sources.io import NO_TEXT
 
 READINGS = "sensor_readings"
 SENSORS = "sensors"
+RETIREMENTS = "sensor_retirements"
 TRADES = "trades"
 ORDERS = "shop_orders"
 LOGS = "server_logs"
