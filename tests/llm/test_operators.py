@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zwatch.llm import extract, licences, linededup, mixing, neardup, packing, quality, topk, toxicity, warc
-from zwatch.llm.shared import shared_folder
+from zwatch.sources.staging import shared_folder
 
 SCHEMA = "doc_id long, text string, source string, text_sha string"
 LONG = "This line is long enough to be shared by several documents."

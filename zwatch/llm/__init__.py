@@ -14,7 +14,6 @@ and a function of ``(spark, folder)`` applies it to the tables of a folder.
     quality      language quality against a trusted sample
     topk         exact nearest neighbours by inner product
     words        hashes of words and shingles for batches of texts
-    shared       intermediate tables in the folder that all executors share
 """
 
 import sys

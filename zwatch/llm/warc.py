@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zwatch.llm.shared import shared_folder, stored
+from zwatch.sources.staging import shared_folder, stored
 from zwatch.sources.tables import read_table
 
 #: Records per archive file are chosen so that a file holds about so many payload bytes.
