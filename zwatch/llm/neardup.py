@@ -111,8 +111,12 @@ def families(classes: DataFrame) -> DataFrame:
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
                     .filter("n > 1").drop("n"), "shared-bands")
-    pairs = banded.join(broadcast_if_small(shared), "band").filter("doc_id != first")
-    return components(pairs.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    # A document and the firsts of all its bands hang on the smallest of them: members of
+    # a family mostly name the same few firsts, so each adds about one link, not one per band.
+    named = banded.join(broadcast_if_small(shared), "band").groupBy("doc_id").agg(
+        F.min("first").alias("b"), F.collect_set("first").alias("firsts"))
+    links = named.select(F.explode(F.array_union("firsts", F.array("doc_id"))).alias("a"), "b")
+    return components(links.filter("a != b").distinct())
 
 
 def _blocks(members: DataFrame) -> DataFrame:
