@@ -102,3 +102,17 @@ def test_sensor_summary_follows_the_threshold(spark, sf0001, scratch_dir, thresh
     summary = result.reports["summary"][0]
     assert summary.total == raw.count() and summary.total_alerts == result.alert_count
     assert summary.temp_alerts == result.alerts.where(f"temp_zscore > {threshold}").count()
+
+
+def test_local_warehouse_is_refused_on_a_cluster():
+    from types import SimpleNamespace
+
+    from zwatch.session import warehouse_dir
+
+    def session(master, folder):
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": folder}, sparkContext=SimpleNamespace(master=master))
+
+    assert warehouse_dir(session("local[8]", "file:/tmp/w/")) == "file:/tmp/w"
+    assert warehouse_dir(session("yarn", "hdfs://data/w")) == "hdfs://data/w"
+    with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
+        warehouse_dir(session("yarn", "file:/tmp/w"))

@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct combination of all columns (NULLs equal)."""
-    return df.dropDuplicates()
-
-
 def latest_by_key(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` for each key, columns unchanged.
 

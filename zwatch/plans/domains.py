@@ -139,13 +139,6 @@ POSTS = Domain(
 DOMAINS: dict[str, Domain] = {d.name: d for d in (IOT, TRADES, ORDERS, LOGS, POSTS)}
 
 
-def metric_prefix(domain: Domain, column: str) -> str | None:
-    for prefix, c in domain.metrics.items():
-        if c == column:
-            return prefix
-    return None
-
-
 def score(domain: Domain, typed: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
     """Typed rows plus ``<prefix>_mean/_std``, ``<prefix>_zscore`` and derived columns.
 

@@ -4,9 +4,9 @@ A job reads its table twice, whatever it reports:
 
 1. one aggregation pass computes the profile, the baseline and any extra
    counters together; its one-row result is checkpointed;
-2. one scoring pass filters the alert rows, which are persisted (they are
-   a small share of the input), written as a headered CSV folder, and
-   used for every alert report (counts, rates, rankings).
+2. one scoring pass filters the alert rows, which are staged in the shared
+   folder (they are a small share of the input); the headered CSV folder and
+   every alert report (counts, rates, rankings) come from there.
 
 Reports over all rows that group by a column (category revenue, hashtag
 ranking) add their own aggregation pass. Writes replace earlier output, so
@@ -42,6 +42,7 @@ from zwatch.session import materialize, work_dir
 from zwatch.sources.conform import conform
 from zwatch.sources.io import save_table, write_csv
 from zwatch.sources.report import report, write_report
+from zwatch.sources.staging import stored
 from zwatch.sources.tables import read_raw, read_table, table_path
 
 log = logging.getLogger("zwatch")
@@ -105,7 +106,7 @@ def run_domain_job(domain: Domain, raw: DataFrame, output: str, threshold: float
     reports["baseline"] = report(f"{domain.name} baseline", wide.select(*baseline_cols))
     records = wide.select("_rows").first()[0]
 
-    rows = alerts(domain, typed, baseline=wide, threshold=threshold).persist()
+    rows = stored(alerts(domain, typed, baseline=wide, threshold=threshold), f"{domain.name}-alerts")
     write_csv(rows, output)
     alert_count = rows.count()
     rate = 100.0 * alert_count / records if records else None
@@ -194,7 +195,7 @@ def iot_sensor_alert_job(raw: DataFrame, output: str) -> JobResult:
                              F.col("humidity_std").alias("humid_std"), "_rows")
     scored = group_zscores(typed, IOT.metrics, ["sensor_id"], guard=True, baseline=baseline)
     t, h = holds(F.col("temp_zscore") > 3), holds(F.col("humid_zscore") > 3)
-    rows = scored.where(t | h).select(*IOT.alert_columns).persist()
+    rows = stored(scored.where(t | h).select(*IOT.alert_columns), "sensor-alerts")
     write_csv(rows, output)
     summary = rows.agg(F.count(F.lit(1)).alias("total_anomalies"), F.count_if(t).alias("temp_anomalies"),
                        F.count_if(h).alias("humid_anomalies"))
@@ -213,8 +214,8 @@ def iot_guarded_alert_job(raw: DataFrame, output: str) -> JobResult:
     scored = attach_baseline(typed, wide.select(*stat_columns(IOT.metrics))).withColumns(
         score_columns(IOT.metrics, guard=True))
     t, h = holds(F.col("temp_zscore") > 3), holds(F.col("humid_zscore") > 3)
-    rows = scored.where(t | h).select("timestamp", "sensor_id", "temperature", "humidity",
-                                      "temp_zscore", "humid_zscore").persist()
+    rows = stored(scored.where(t | h).select("timestamp", "sensor_id", "temperature", "humidity",
+                                             "temp_zscore", "humid_zscore"), "guarded-alerts")
     write_csv(rows, output)
     summary = rows.agg(F.count_if(t).alias("temp_alerts"), F.count_if(h).alias("humid_alerts"),
                        F.count(F.lit(1)).alias("total_alerts"))
@@ -255,7 +256,6 @@ def alert_job_entry(spark: SparkSession, domain: str, input_path: str, output: s
         raise ValueError(f"unknown input format {fmt!r}; expected parquet or csv")
     raw = read_raw(spark, input_path, fmt)
     result = alert_job(domain, raw, output, t)
-    result.alerts.unpersist()
     return spark.createDataFrame([(domain, t, result.records, result.alert_count)],
                                  "domain string, threshold double, records bigint, alerts bigint")
 

@@ -24,14 +24,8 @@ from zwatch.sources.tables import READINGS, SENSORS, read_table
 
 def cast_failures(raws: dict[str, DataFrame]) -> DataFrame:
     """``domain, column_name, rows, failures, failure_pct`` for every parsed column (one pass per table)."""
-    parts = []
-    for name, domain in DOMAINS.items():
-        raw = raws[name]
-        failures = table_cast_failures(raw, domain.spec)
-        rows = raw.agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(failures.crossJoin(rows).select(F.lit(name).alias("domain"), "column_name", "rows",
-                                                     F.col("failures").cast("long").alias("failures")))
-    out = union_all(parts)
+    out = union_all([table_cast_failures(raws[name], domain.spec).select(F.lit(name).alias("domain"), "*")
+                     for name, domain in DOMAINS.items()])
     return out.withColumn("failure_pct", percent("failures", "rows"))
 
 

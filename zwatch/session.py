@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 
@@ -60,20 +58,18 @@ def materialize(df):
     return cached
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's outputs under the session's warehouse folder.
+def warehouse_dir(spark: SparkSession) -> str:
+    """The folder of catalog tables and job outputs, which all executors must share.
 
-    The warehouse folder is where catalog tables live, so it is shared by
-    every executor on a cluster.
+    Spark's default is a folder of the machine that starts the session, so a
+    local folder is refused unless the executors run on that machine too.
     """
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/") + "/zwatch_runs/" + name
-
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{root} is a local folder; set spark.sql.warehouse.dir to one that all executors share")
+    return root
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local checks in tests and tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
 
-
-def is_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for a job's outputs under the session's warehouse folder."""
+    return f"{warehouse_dir(spark)}/zwatch_runs/{name}"

@@ -155,12 +155,13 @@ def conform(raw: DataFrame, spec: TableSpec, extra: dict[str, str] | None = None
 
 
 def cast_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per parsed column: ``column_name, failures`` in a single pass."""
+    """One row per parsed column: ``column_name, rows, failures`` in a single pass."""
     counts = [
         F.count_if(is_cast_failure(F.col(name), parse_column(name, kind))).alias(name)
         for name, kind in spec.columns
         if kind != KEEP
     ]
-    wide = raw.agg(*counts)
+    wide = raw.agg(F.count(F.lit(1)).alias("rows"), *counts)
     pairs = ", ".join(f"'{c}', `{c}`" for c in spec.parsed_columns())
-    return wide.selectExpr(f"stack({len(spec.parsed_columns())}, {pairs}) as (column_name, failures)")
+    return wide.selectExpr("`rows`", f"stack({len(spec.parsed_columns())}, {pairs}) as (column_name, failures)").select(
+        "column_name", "rows", "failures")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from zwatch.session import warehouse_dir
+
 # Times are written with full microsecond precision, and text keeps its
 # surrounding spaces (Spark's CSV writer trims them by default), so that
 # every value reads back exactly.
@@ -53,8 +55,7 @@ def table_location(spark: SparkSession, name: str) -> str:
     catalog does not know the table yet (a new session on an in-memory
     catalog) can still replace or read it.
     """
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/zwatch_tables/{name}"
+    return f"{warehouse_dir(spark)}/zwatch_tables/{name}"
 
 
 def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
