@@ -63,6 +63,23 @@ def test_quartiles_of_tiny_columns(spark):
     assert (got["c"].q25, got["c"].q50, got["c"].q75) == (1.75, 2.5, 4.75)
 
 
+def test_quartiles_keep_only_values_near_them_apart(spark):
+    from pyspark.sql import functions as F
+
+    from zwatch.operators.quantiles import QUARTILES, exact_quartiles, moments_and_brackets, value_frequencies
+
+    # Values spread evenly, values of which a third are equal, and few values.
+    df = spark.range(60_001).select(
+        F.pmod(F.col("id") * 7919, F.lit(60_001)).cast("double").alias("spread"),
+        F.greatest(F.col("id") - 20_000, F.lit(0)).cast("double").alias("tied"),
+        F.when(F.col("id") < 5, F.col("id").cast("double")).alias("few"))
+    got = {r.column_name: (r.q25, r.q50, r.q75) for r in exact_quartiles(df, df.columns).collect()}
+    assert got == {"spread": (15_000, 30_000, 45_000), "tied": (0, 10_000, 25_000), "few": (1, 2, 3)}
+    frequencies = value_frequencies(df, moments_and_brackets(df, df.columns, QUARTILES))
+    assert frequencies.agg(F.sum("_freq")).first()[0] == 2 * 60_001 + 5
+    assert frequencies.count() < 300
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_profile_from_group_statistics_equals_direct_profile(spark, request, folder):
     from zwatch.operators.profile import group_statistics, profile_from_groups
