@@ -65,7 +65,7 @@ def test_restart_emits_every_alert_once(spark, odd, scratch_dir):
 
 def test_windows_across_many_batches_are_emitted_once(spark, odd, scratch_dir):
     from zwatch.streaming.alerts import frozen_baseline, run_to_sink
-    from zwatch.streaming.windows import close_open_windows, sensor_alert_windows
+    from zwatch.streaming.windows import first_open_window, sensor_alert_windows
 
     raw = read_table(spark, odd, "sensor_readings")
     saved = save_baselines({"iot": raw}, "many_batches_baseline")
@@ -85,9 +85,49 @@ def test_windows_across_many_batches_are_emitted_once(spark, odd, scratch_dir):
     want = iot.iot_flags(raw).where("timestamp is not null").groupBy(
         "sensor_id", F.window("timestamp", "1 hour").start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_if("is_anomaly").alias("alerts"))
-    complete = close_open_windows(emitted, want, ["sensor_id", "hour_start"])
-    _same(complete.select(*want.columns), want)
+    still_open = want.where(F.col("hour_start") >= F.lit(first_open_window(query, 60)).cast("timestamp_ntz"))
+    assert still_open.count() > 0
+    _same(emitted.select(*want.columns).unionAll(still_open), want)
     # Emitted windows are final: they already hold every row of their hour.
     closed = emitted.join(want, ["sensor_id", "hour_start"]).where(
         (emitted["readings"] != want["readings"]) | (emitted["alerts"] != want["alerts"]))
     assert closed.count() == 0
+
+
+def test_windows_after_a_restart_are_found_once(spark, odd, scratch_dir):
+    from zwatch.streaming.alerts import frozen_baseline, run_to_sink
+    from zwatch.streaming.windows import incident_windows, rows_still_open
+
+    raw = read_table(spark, odd, "server_logs")
+    baseline = frozen_baseline(save_baselines({"logs": raw}, "restarted_windows_baseline"), DOMAINS["logs"])
+    halves = raw.withColumn("_half", F.ntile(2).over(Window.orderBy("timestamp")))
+    source, sink, ck = (os.path.join(scratch_dir, name) for name in ("source", "sink", "ck"))
+    emitted = []
+    for half in (1, 2):
+        halves.where(F.col("_half") == half).drop("_half").write.mode("append").parquet(
+            os.path.join(source, "server_logs.parquet"))
+        stream = stream_table(spark, source, "server_logs")
+        query = run_to_sink(incident_windows(stream, baseline), sink, ck)
+        emitted.append(spark.read.parquet(sink).count())
+    assert 0 < emitted[0] < emitted[1]
+    last = logs.incident_counts(logs.score(logs.LOGS, logs.logs(rows_still_open(raw, query, 5)), baseline))
+    want = logs.log_incidents(raw).drop("spike_zscore")
+    _same(spark.read.parquet(sink).unionByName(last).select(*want.columns), want)
+
+
+def test_deduplication_goes_on_after_a_restart(spark, odd, scratch_dir):
+    from zwatch.streaming.alerts import run_to_sink
+    from zwatch.streaming.dedup import dedup_stream
+
+    raw = read_table(spark, odd, "sensor_readings")
+    halves = raw.withColumn("_half", F.ntile(2).over(Window.orderBy("received_at")))
+    source, sink, ck = (os.path.join(scratch_dir, name) for name in ("source", "sink", "ck"))
+    for half in (1, 2):
+        part = halves.where(F.col("_half") == half).drop("_half")
+        if half == 2:
+            # The latest rows of the first delivery come again.
+            again = halves.where("_half = 1").drop("_half").orderBy(F.desc("received_at")).limit(3)
+            part = part.unionAll(again)
+        part.write.mode("append").parquet(os.path.join(source, "sensor_readings.parquet"))
+        run_to_sink(dedup_stream(stream_table(spark, source, "sensor_readings")), sink, ck)
+    _same(spark.read.parquet(sink), iot.readings_dedup(raw))

@@ -23,9 +23,7 @@ from zwatch.session import work_dir
 from zwatch.sources.tables import read_table, stream_table
 from zwatch.streaming.alerts import alert_stream, frozen_baseline, run_to_sink
 from zwatch.streaming.dedup import dedup_stream
-from zwatch.streaming.windows import close_open_windows, incident_windows, sensor_alert_windows
-
-
+from zwatch.streaming.windows import incident_windows, rows_still_open, sensor_alert_windows
 
 # Files per micro-batch when a stored table is replayed: a backlog of any
 # size is split into bounded batches (about 128 GB at 128 MB per file). Only
@@ -80,22 +78,22 @@ def run_log_incidents_stream(spark: SparkSession, folder: str) -> DataFrame:
     saved = _saved_baseline(spark, folder, "logs")
     baseline = frozen_baseline(saved, LOGS)
     sink, checkpoint = _run_folder(spark, "log_incidents_stream")
-    run_to_sink(incident_windows(stream_table(spark, folder, LOGS.table), baseline), sink, checkpoint)
-    raw = read_table(spark, folder, LOGS.table)
-    complete = logs_plan.incident_counts(score(LOGS, LOGS.conform(raw), baseline))
-    return close_open_windows(spark.read.parquet(sink), complete, ["server_id", "bucket_start"])
+    query = run_to_sink(incident_windows(stream_table(spark, folder, LOGS.table), baseline), sink, checkpoint)
+    raw = rows_still_open(read_table(spark, folder, LOGS.table), query, logs_plan.INCIDENT_MINUTES)
+    last = logs_plan.incident_counts(score(LOGS, LOGS.conform(raw), baseline))
+    return spark.read.parquet(sink).unionByName(last)
 
 
 def run_sensor_alert_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
     saved = _saved_baseline(spark, folder, "iot")
     baseline = frozen_baseline(saved, IOT)
     sink, checkpoint = _run_folder(spark, "sensor_alert_windows_stream")
-    run_to_sink(sensor_alert_windows(stream_table(spark, folder, IOT.table), baseline), sink, checkpoint)
-    raw = read_table(spark, folder, IOT.table)
+    query = run_to_sink(sensor_alert_windows(stream_table(spark, folder, IOT.table), baseline), sink, checkpoint)
+    raw = rows_still_open(read_table(spark, folder, IOT.table), query, 60)
     scored = score(IOT, IOT.conform(raw), baseline).where(F.col("timestamp").isNotNull())
-    complete = scored.groupBy("sensor_id", hour_start("timestamp").alias("hour_start")).agg(
+    last = scored.groupBy("sensor_id", hour_start("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(IOT.alert_test()).alias("alerts"))
-    return close_open_windows(spark.read.parquet(sink), complete, ["sensor_id", "hour_start"])
+    return spark.read.parquet(sink).unionByName(last)
 
 
 def run_readings_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:

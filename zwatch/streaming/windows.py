@@ -6,15 +6,17 @@ the window, while the reported bucket start stays the wall-clock value.
 Windows are emitted once, in append mode, after the watermark passes them.
 
 A finite replay ends with the windows of the last watermark delay still
-open. ``close_open_windows`` completes such a replay: once the whole input
-has been consumed, windows missing from the sink are taken from a batch
-aggregation of the same input.
+open. Once the whole input has been consumed, they are counted in batch from
+``rows_still_open``, the rows past the final watermark.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from zwatch.functions.time import as_event_time, bucket_start
 from zwatch.operators.rules import holds
@@ -55,15 +57,22 @@ def sensor_alert_windows(stream_raw: DataFrame, baseline: DataFrame, delay: str
     return windowed_counts(scored, "sensor_id", 60, delay, counters, "hour_start")
 
 
-def close_open_windows(emitted: DataFrame, complete: DataFrame, keys: list[str]) -> DataFrame:
-    """Emitted windows plus the windows of a finished input that were still open.
+def first_open_window(query: StreamingQuery, minutes: int) -> str:
+    """Start of the earliest window that a finished query has not emitted, in the form of raw event times.
+
+    Windows are emitted once they end at or before the watermark. Empty, which sorts
+    before every time, if the query had no watermark yet.
+    """
+    marks = [p.eventTime["watermark"] for p in query.recentProgress if "watermark" in p.eventTime]
+    if not marks:
+        return ""
+    last = datetime.fromisoformat(max(marks))
+    return last.replace(minute=last.minute // minutes * minutes, second=0).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def rows_still_open(raw: DataFrame, query: StreamingQuery, minutes: int) -> DataFrame:
+    """Raw rows of the windows that a finished query has not emitted.
 
-    ``complete`` is the same aggregation run in batch over the whole input.
-    Windows are matched by key with NULLs equal.
+    Valid event times sort as text in order of time, so the filter reaches the scan.
     """
-    cond = None
-    for k in keys:
-        term = complete[k].eqNullSafe(emitted[k])
-        cond = term if cond is None else cond & term
-    missing = complete.join(emitted.select(*keys), cond, "left_anti")
-    return emitted.unionByName(missing)
+    return raw.where(F.col("timestamp") >= first_open_window(query, minutes))
