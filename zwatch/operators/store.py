@@ -9,9 +9,9 @@ pre-aggregated before the shuffle.
 The store is partitioned into hash buckets of the key. A merge reads only
 the buckets that incoming keys fall into (partition pruning), and replaces
 only those buckets (dynamic partition overwrite), so its cost follows the
-incoming batch rather than the size of the store. The merged buckets are
-checkpointed before they replace the stored ones, because a table cannot be
-overwritten by a plan that still reads it.
+incoming batch rather than the size of the store. Buckets that replace stored
+ones are checkpointed first, because a table cannot be overwritten by a plan
+that still reads it.
 """
 
 from __future__ import annotations
@@ -60,8 +60,10 @@ def merge_into_table(
         touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
         combined = stored.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET).unionByName(tagged)
     merged = combined.groupBy(BUCKET, *key).agg(*resolve(rest)).select(*columns, BUCKET)
+    if stored is not None:
+        merged = materialize(merged)
     # Each task writes its buckets one after another: one file per bucket it holds.
-    merged = materialize(merged).sortWithinPartitions(BUCKET)
+    merged = merged.sortWithinPartitions(BUCKET)
     writer = (merged.write.format("parquet").partitionBy(BUCKET)
               .option("path", table_location(spark, name)))
     if stored is None:
