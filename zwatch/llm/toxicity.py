@@ -36,6 +36,8 @@ MAX_LABELLED = 20_000
 STEMS = (4, 5, 6)
 #: An insult occurs in this share of toxic texts, and in three at least.
 MIN_SUPPORT = 0.01
+#: So many of all word forms, at most, are expected to pass for insults by chance.
+MAX_CHANCE = 0.5
 #: Log-odds from which a form is a mild or a strong insult.
 MILD, STRONG = 3.0, 5.0
 #: Documents from this score on count as toxic.
@@ -157,9 +159,21 @@ def word_forms(text: str) -> set[str]:
     return {word + "$" for word in words} | {word[:n] for n in STEMS for word in words if len(word) > n}
 
 
+def chance(toxic: int, clean: int, toxic_share: float) -> float:
+    """Upper bound of the probability that a word used in so many texts, whatever their kind, is in so many toxic ones."""
+    used, surprise = toxic + clean, 0.0
+    for n, share in ((toxic, toxic_share), (clean, 1 - toxic_share)):
+        surprise += n * math.log(n / (used * share)) if n else 0.0
+    return math.exp(-surprise) if toxic > used * toxic_share else 1.0
+
+
 def learn_insults(train: DataFrame) -> dict[str, float]:
     """Log-odds of the word forms that mark toxic texts (text, toxic).
 
+    Among very many rare words, some occur in a few toxic texts by chance alone.
+    A form must occur in more of them than that explains, for as many forms as
+    there are.
+
     Toxic texts that are near copies of each other share the three words of the
     smallest checksum, and count once.
     """
@@ -177,6 +191,7 @@ def learn_insults(train: DataFrame) -> dict[str, float]:
     toxic, clean = (stored(train.filter(F.col("toxic") == x).select("text"), "labelled") for x in (1, 0))
     pairs = stored(toxic.mapInArrow(toxic_forms, "family long, form string").distinct(), "toxic-forms")
     families, n_clean = pairs.select("family").distinct().count(), clean.count()
+    n_forms = pairs.select("form").distinct().count()
     # A form in 1% of the families: there are at most 100 times as many as a text has.
     used = {row["form"]: row["n"] for row in pairs.groupBy("form").agg(F.count("*").alias("n"))
             .filter(F.col("n") >= max(3, MIN_SUPPORT * families)).collect()}
@@ -193,7 +208,8 @@ def learn_insults(train: DataFrame) -> dict[str, float]:
     in_clean = {row["form"]: row["n"] for row in counted.collect()}
     odds = {form: math.log((n + 0.5) / (families + 1)) - math.log((in_clean.get(form, 0) + 0.5) / (n_clean + 1))
             for form, n in used.items()}
-    return {form: x for form, x in odds.items() if x >= MILD}
+    likely = lambda form: n_forms * chance(used[form], in_clean.get(form, 0), families / (families + n_clean))
+    return {form: x for form, x in odds.items() if x >= MILD and likely(form) <= MAX_CHANCE}
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> ToxicityModel:
