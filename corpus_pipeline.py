@@ -18,6 +18,10 @@ from zwatch.llm.toxicity import remove_toxic
 from zwatch.sources.staging import broadcast_if_small, stored
 from zwatch.sources.tables import read_table
 
+#: Near copies share at least so many percent of their runs of so many words. Longer runs than three
+#: keep a document with changes all over its text apart from one with text added at an end.
+SHINGLE_WORDS, MIN_PERCENT = 5, 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity grammar doesn't reject; it learns from the folder's labels."""
@@ -32,7 +36,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near-identical ones."""
-    copies = stored(near_duplicates(docs).filter("not kept").select("doc_id"), "near-copies")
+    copies = stored(near_duplicates(docs, SHINGLE_WORDS, MIN_PERCENT).filter("not kept").select("doc_id"), "near-copies")
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
 
 

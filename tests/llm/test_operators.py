@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from zwatch.llm import extract, licences, linededup, mixing, neardup, packing, quality, topk, toxicity, warc
 from zwatch.sources.staging import shared_folder
 
@@ -83,6 +84,19 @@ def test_near_duplicates_equal_all_pairs(docs):
         i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_pipeline_drops_extended_copies_and_keeps_edited_ones(spark):
+    base, other = prose(31, 1000), prose(32, 1000)
+    edited = " ".join(f"new{i}" if i % 40 == 20 else word for i, word in enumerate(other.split()))
+    docs = spark.createDataFrame([(1, base), (2, f"{base} {prose(33, 200)}"), (3, other), (4, edited)],
+                                 "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3, 4}
+
+
+def test_bands_and_screen_follow_the_threshold():
+    assert neardup.band_shape(85) == (32, 6) and neardup.band_shape(80) == (38, 5)
+    assert round(neardup.screen(85), 2) == 0.72 and round(neardup.screen(80), 2) == 0.66
+
+
 def test_blocks_of_a_family_find_the_same_links():
     rng = np.random.default_rng(2)
     core = rng.integers(0, 1 << 62, 400).astype(np.uint64)

@@ -1,7 +1,7 @@
 """Groups of near-identical documents, by MinHash bands and odd sketches.
 
-1. Every document becomes its set of 3-word shingles, ``SAMPLES`` MinHash
-   values and one key per band of them. Documents with equal sets are one
+1. Every document becomes its set of shingles (runs of words), ``SAMPLES``
+   MinHash values and one key per band of them. Documents with equal sets are one
    class from here on, however many they are.
 2. Classes that share a band key form families, which no link can leave.
 3. Within a family, MinHash values are folded into odd sketches: bitmaps in
@@ -15,7 +15,7 @@ Families are cut into blocks that are compared pair by pair in separate tasks,
 so a family of any size fits in memory, and only links that join two groups
 leave a task.
 
-Texts of fewer than 3 words have their word sequence as their one shingle.
+Texts shorter than a shingle have their word sequence as their one shingle.
 Null texts and texts without words have none and are linked with nothing. Ids
 should be unique; repeated rows are in one class. Rows without an id can join
 others but never name a component.
@@ -41,13 +41,12 @@ from zwatch.sources.tables import read_table
 SHINGLE_WORDS = 3
 #: Link documents whose intersection is at least this many percent of their union.
 MIN_PERCENT = 85
-#: Two sets of similarity 0.85 miss each other in all 32 bands of 6 once in four million pairs.
-BANDS, BAND_ROWS = 32, 6
-SAMPLES = BANDS * BAND_ROWS
+SAMPLES = 192
+#: Two sets at the threshold may miss each other in all bands with at most this chance.
+MISSED = 3e-7
 SKETCH_BITS = 1024
-#: Pairs are checked exactly if their sketches put them at this similarity or above,
-#: four standard errors below the threshold.
-SCREEN = 0.72
+#: Pairs are checked exactly if their sketches put them at most so many standard errors below the threshold.
+SCREEN_ERRORS = 4
 #: Smallest and largest number of documents in a block of a family.
 BLOCK_ROWS = (128, 4096)
 
@@ -55,6 +54,23 @@ _draws = np.random.default_rng(20260101).integers(0, 1 << 32, (2, SAMPLES), np.u
 _FACTORS, _MASKS = _draws[0] | np.uint32(1), _draws[1]
 
 
+def band_shape(min_percent: int) -> tuple[int, int]:
+    """Number of bands and samples in each: the longest bands that SAMPLES has enough of for this threshold."""
+    similarity = min(min_percent, 99) / 100
+    for rows in range(SAMPLES, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-similarity ** rows))
+        if bands * rows <= SAMPLES:
+            return bands, rows
+    return SAMPLES, 1
+
+
+def screen(min_percent: int) -> float:
+    """The similarity whose estimate from SAMPLES values reaches the threshold by SCREEN_ERRORS standard errors."""
+    similarity, spread = min_percent / 100, SCREEN_ERRORS ** 2 / SAMPLES
+    error = math.sqrt(spread * similarity * (1 - similarity) + spread ** 2 / 4)
+    return (similarity + spread / 2 - error) / (1 + spread)
+
+
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     """The smallest of all shingles under each of SAMPLES hash functions."""
     low, least = shingles.astype(np.uint32), np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
@@ -65,9 +81,9 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in samples.reshape(BANDS, BAND_ROWS).T:
+def band_keys(samples: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    keys = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in samples[:bands * rows].reshape(bands, rows).T:
         keys = mix(keys + column)
     return keys.view(np.int64)
 
@@ -88,16 +104,17 @@ def _utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets, null for empty ones) and the band keys."""
+    shape = band_shape(min_percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, bands = [], [], []
-            for shingles in shingle_sets(_utf8(batch["text"]), SHINGLE_WORDS):
+            for shingles in shingle_sets(_utf8(batch["text"]), shingle_words):
                 sizes.append(len(shingles))
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                bands.append(band_keys(min_hashes(shingles)) if len(shingles) else None)
+                bands.append(band_keys(min_hashes(shingles), *shape) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "bands"])
@@ -130,23 +147,23 @@ def _blocks(members: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted shingle sets reach MIN_PERCENT."""
+def similar(a: np.ndarray, b: np.ndarray, min_percent: int) -> bool:
+    """Whether the intersection of two sorted shingle sets is at least min_percent of their union."""
     place = np.searchsorted(b, a)
     place[place == len(b)] = 0
     both = int((b[place] == a).sum())
-    return 100 * both >= MIN_PERCENT * (len(a) + len(b) - both)
+    return 100 * both >= min_percent * (len(a) + len(b) - both)
 
 
 def link_block(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray,
-               across: bool) -> list[tuple[int, int]]:
+               across: bool, min_percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
     """Links that connect all that is connected among these documents; across: only between the two blocks."""
-    sizes, most = np.array([len(s) for s in sets]), expected_difference(SCREEN)
+    sizes, most = np.array([len(s) for s in sets]), expected_difference(screen(min_percent))
     found = []
     for i in range(len(ids) - 1):
         differ = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1, dtype=np.int64)
         other = sizes[i + 1:]
-        near = ((differ <= most) & (100 * np.minimum(other, sizes[i]) >= MIN_PERCENT * np.maximum(other, sizes[i])))
+        near = ((differ <= most) & (100 * np.minimum(other, sizes[i]) >= min_percent * np.maximum(other, sizes[i])))
         if across:
             near &= blocks[i + 1:] != blocks[i]
         found += [(int(differ[j]), i, i + 1 + int(j)) for j in np.flatnonzero(near)]
@@ -158,18 +175,18 @@ def link_block(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], sket
         return i
 
     for _, i, j in sorted(found):
-        if top(i) != top(j) and similar(sets[i], sets[j]):
+        if top(i) != top(j) and similar(sets[i], sets[j], min_percent):
             root[top(j)] = top(i)
             links.append((int(ids[i]), int(ids[j])))
     return links
 
 
-def family_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+def family_links(docs: DataFrame, members: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Links (a, b) that connect the similar documents of every family."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles = list(shingle_sets(_utf8(batch["text"]), SHINGLE_WORDS))
+            shingles = list(shingle_sets(_utf8(batch["text"]), shingle_words))
             sketches = [odd_sketch(min_hashes(s)).tobytes() for s in shingles]
             columns = [batch[n] for n in ("doc_id", "family", "blocks", "block")]
             yield pa.RecordBatch.from_arrays(
@@ -182,7 +199,8 @@ def family_links(docs: DataFrame, members: DataFrame) -> DataFrame:
             part = part.drop_duplicates("doc_id")
             links += link_block(part["doc_id"].to_numpy(), part["block"].to_numpy(),
                                 [np.frombuffer(s, np.uint64) for s in part["shingles"]],
-                                np.frombuffer(b"".join(part["sketch"]), np.uint64).reshape(len(part), -1), one != two)
+                                np.frombuffer(b"".join(part["sketch"]), np.uint64).reshape(len(part), -1), one != two,
+                                min_percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     schema = "doc_id long, family long, blocks int, block int, shingles binary, sketch binary"
@@ -199,14 +217,18 @@ def family_links(docs: DataFrame, members: DataFrame) -> DataFrame:
             .withColumn("task", task).groupBy("task").applyInPandas(compare, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (the smallest id it can reach) and kept."""
-    signed = stored(signatures(docs), "signatures")
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id (the smallest id it can reach) and kept.
+
+    Documents are linked if their sets of shingles of so many words have at
+    least min_percent of their union in common.
+    """
+    signed = stored(signatures(docs, shingle_words, min_percent), "signatures")
     first = stored(signed.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first")),
                    "classes")
     named = broadcast_if_small(first.select(F.col("first").alias("doc_id")).filter("doc_id is not null"))
     classes = signed.join(named, "doc_id", "left_semi")
-    found = components(stored(family_links(docs, families(classes)), "links"))
+    found = components(stored(family_links(docs, families(classes), shingle_words, min_percent), "links"))
     joined = stored(first.join(broadcast_if_small(found), F.col("first") == F.col("node"), "left")
                     .select("set_key", F.coalesce("component", "first").alias("component_id")), "class-components")
     return (signed.select("doc_id", "n_shingles", "set_key").join(broadcast_if_small(joined), "set_key", "left")
