@@ -35,9 +35,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-identical ones."""
-    copies = stored(near_duplicates(docs, SHINGLE_WORDS, MIN_PERCENT).filter("not kept").select("doc_id"), "near-copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """One document of every group of near-identical ones, the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may be null or
+    repeated. Texts without words are like no other, but repeated rows of them
+    are one document.
+    """
+    rows = stored(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered-rows")
+    near = near_duplicates(rows.select(F.col("row_no").alias("doc_id"), "text"), SHINGLE_WORDS, MIN_PERCENT)
+    groups = near.select(F.col("doc_id").alias("row_no"), "component_id", "n_shingles")
+    blank_id = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_no"))
+    kept = stored(groups.join(rows.select("row_no", "doc_id"), "row_no")
+                  .groupBy(blank_id.alias("blank_id"), F.when(blank_id.isNull(), F.col("component_id")).alias("component"))
+                  .agg(smallest["row_no"].alias("row_no")).select("row_no"), "kept-rows")
+    return rows.join(broadcast_if_small(kept), "row_no", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import base64
 import hashlib
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -92,6 +92,15 @@ def test_pipeline_drops_extended_copies_and_keeps_edited_ones(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3, 4}
 
 
+def test_pipeline_keeps_one_of_equal_rows_and_rows_without_id(spark):
+    a, b, c = (prose(i, 100) for i in (41, 42, 43))
+    docs = spark.createDataFrame([(7, a), (7, a), (3, a), (None, a), (None, b), (None, b), (None, c), (8, None), (8, None),
+                                  (9, ""), (None, None)], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(3, a), (None, b), (None, c), (8, None), (9, ""), (None, None)], key=str)
+
+
 def test_bands_and_screen_follow_the_threshold():
     assert neardup.band_shape(85) == (32, 6) and neardup.band_shape(80) == (38, 5)
     assert round(neardup.screen(85), 2) == 0.72 and round(neardup.screen(80), 2) == 0.66
@@ -119,6 +128,15 @@ def test_mix_meets_targets(spark):
     assert mixing.token_targets([100, 100, 10], share=1.5) == [200, 95, 20]
 
 
+def test_mix_takes_rows_with_null_and_repeated_ids(spark):
+    rows = [(None, prose(50, 30), "a"), (None, prose(51, 30), "a"), (1, prose(52, 30), "a"), (1, prose(52, 30), "a"),
+            (None, None, "a"), (2, prose(53, 300), "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # The target of source a is above twice its size, so that all its rows with words are taken twice.
+    got = Counter(map(tuple, mixing.mixed_rows(docs, weights=(9.0, 1.0)).filter("source = 'a'").collect()))
+    assert got == {rows[0]: 2, rows[1]: 2, rows[2]: 4, rows[4]: 1}
+
+
 def test_packing_is_whole_and_tight(docs):
     packed = packing.pack_documents(docs).orderBy("sequence_id", "offset").collect()
     ends = defaultdict(int)

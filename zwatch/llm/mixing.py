@@ -14,7 +14,7 @@ down, each making up for the rounding of the ones before.
 
 A null text has size 0 and is taken 0 tokens; documents without a source form
 a source of their own, the last one. Repeated rows count as often as they
-occur. Results depend on ids and sizes alone, not on partitions.
+occur. Results depend on ids, sizes and texts alone, not on partitions.
 """
 
 from __future__ import annotations
@@ -112,10 +112,15 @@ def _round_cells(cells: pd.DataFrame) -> pd.DataFrame:
     return cells.assign(copies=copies).drop(columns="rate")
 
 
-def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target, copies and taken (copies times size)."""
+def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE,
+                  carried: Sequence[str] = ()) -> DataFrame:
+    """Per row: doc_id, source, size, source_size, target, copies, taken (copies times size) and the carried columns."""
     spark = docs.sparkSession
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    size, text_hash = word_count(F.col("text")), F.xxhash64("text")
+    # Rows without an id are drawn by their text. Those without words are all taken once, so any number will do.
+    drawn_by = F.coalesce("doc_id", F.when(size > 0, text_hash), F.monotonically_increasing_id())
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), drawn_by.alias("drawn_by"),
+                               text_hash.alias("text_hash"), *carried), "sizes")
     # One row per source: the dual has one variable for each.
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect(),
                      key=lambda row: (row["source"] is None, row["source"] or ""))
@@ -132,23 +137,23 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     rates = cells.join(F.broadcast(multipliers), "source_no").withColumn("rate", _rate(F.col("multiplier"), scale))
     copies = stored(rates.drop("multiplier").groupBy("source_no").applyInPandas(
         _round_cells, "source_no int, size long, n_docs long, copies long"), "size-copies")
-    draw = F.xxhash64("doc_id", "size")
+    draw = F.xxhash64("drawn_by", "size")
     group = F.pmod(draw, F.greatest(F.lit(1), (F.col("n_docs") / RANK_GROUP).cast("long")))
     ranked = placed.join(copies, ["source_no", "size"]).withColumn("draw", draw).withColumn("rank_group", group)
     peers = Window.partitionBy("source_no", "size", "rank_group")
     every = F.floor(F.col("copies") / F.col("n_docs"))
     extra = F.round(F.count("*").over(peers) * (F.col("copies") - every * F.col("n_docs")) / F.col("n_docs"))
-    own = every + (F.row_number().over(peers.orderBy("draw", "doc_id")) <= extra).cast("long")
+    own = every + (F.row_number().over(peers.orderBy("draw", "doc_id", "text_hash")) <= extra).cast("long")
     return (ranked.withColumn("own", own)
             .select("doc_id", "source", "size", "source_size", "target", F.col("own").alias("copies"),
-                    (F.col("own") * F.col("size")).alias("taken")))
+                    (F.col("own") * F.col("size")).alias("taken"), *carried))
 
 
 def mixed_rows(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE) -> DataFrame:
-    """The mix itself: every document as many times as the mix takes it. Ids must be unique."""
-    copies = stored(mix_documents(docs, weights, share).select("doc_id", "copies").filter("copies > 0"), "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    """The mix itself: every row as many times as the mix takes it, whether or not its id is null or repeated."""
+    mix = mix_documents(docs.withColumn("document", F.struct(*docs.columns)), weights, share, ["document"])
+    repeated = mix.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("document.*")
 
 
 def run_mix_documents(spark: SparkSession, folder: str) -> DataFrame:
