@@ -189,6 +189,21 @@ def test_extraction_leaves_out_what_is_no_article():
     assert extract.main_text("") == "" == extract.main_text("<nav>a</nav><!-- open")
 
 
+def test_extraction_reads_articles_inside_marked_wrappers():
+    # Pages that are made up for the test.
+    paragraphs = [f"Sentence {i}, with some more words; it ends here now. Another one follows it." for i in range(6)]
+    body, want = "<p>" + "</p><p>".join(paragraphs) + "</p>", "\n".join(paragraphs)
+    side = "<div class=sidebar><p>More to read, here. And there, too.</p></div>"
+    comments = "<section id=comments>" + "<article><p>A comment, quite long. It goes on, and on.</p></article>" * 40 + "</section>"
+    for page in (f"<div class='layout has-sidebar'>{side}<article>{body}</article></div>",
+                 f"<div class='layout has-sidebar'>{side}<div>{body}</div></div>",
+                 f"<form id=aspnet>{side}<div>{body}</div></form>",
+                 f"<div class='layout has-sidebar'>{side}<main>{body}</main></div>{comments}",
+                 f"<div class='layout has-sidebar'>{side}<article>{body}{comments}</article></div>",
+                 f"<article>{body}</article>{comments}", f"<div>{body}</div>{comments}"):
+        assert extract.main_text(f"<html><body><nav>Menu</nav>{page}<footer>Us</footer></body></html>") == want, page
+
+
 def test_licence_places_equal_plain_search(docs):
     got = {r.doc_id: r for r in licences.scan_licences(docs).collect()}
     last, gpl = sorted(got)[-2:]

@@ -8,7 +8,10 @@ that follows from their spread on the page. Paths above it are content, and so
 is the rest of their container, such as headings and lists between paragraphs.
 
 Parts that declare themselves no content (navigation, forms, comments, adverts
-and the like, by tag, role, class or id) take no part. Null and empty pages have
+and the like, by tag, role, class or id) take no part. Names such as has-sidebar
+also mark wrappers of whole pages, and a form may enclose one: marked parts with
+nearly all text are read, and so is an article inside a marked part if the page
+has none elsewhere. Null and empty pages have
 an empty text, and so has a page without content. Unclosed and misnested tags
 are closed as browsers do in the common cases.
 """
@@ -18,8 +21,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +42,7 @@ RAW = set("script style textarea title noscript template iframe svg math".split(
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var".split())
 #: Elements that never hold an article's text.
-ASIDE = set("nav footer aside form button select dialog menu head".split())
+ASIDE = set("nav footer aside button select dialog menu head".split())
 #: Elements that a new one of the same kind closes.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -48,32 +52,56 @@ MARKED = re.compile(
     r"footer|login|masthead|menu|modal|navbar|navigation|nav|newsletter|notices?|pagination|popup|promo\w*|related|"
     r"replies|respond|search|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|widgets?)"
     r"(?:$|[\s_-])", re.I)
+#: Names of parts that hold readers' texts, which may be longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus\w*|replies|respond)(?:$|\s|[_-](?!open|closed|enabled))", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 #: Weights of a block's neighbours, from two before to two after.
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 #: A path is content from this share of the page's mean plus deviation.
 THRESHOLD = 0.25
+#: A marked part is a wrapper if it has most of the text, and so many times the text outside all marked parts.
+WRAPPER = 5
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """(path, text) of every block that isn't marked as no content, in page order."""
-    stack: list[tuple[str, bool]] = []
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    #: Numbers of the marked parts around the outermost article, and of those inside it or without one.
+    outside: tuple[int, ...]
+    marks: tuple[int, ...]
+    in_article: bool
+
+
+class Element(NamedTuple):
+    name: str
+    hidden: bool = False
+    outside: tuple[int, ...] = ()
+    marks: tuple[int, ...] = ()
+    in_article: bool = False
+
+
+def page_blocks(page: str, comments: set[int]) -> Iterator[Block]:
+    """Every block outside navigation and the like, in page order; adds the numbers of marked parts for comments."""
+    stack: list[Element] = []
+    n_marks = 0
     parts: list[str] = []
-    place: tuple[str, ...] = ()
+    place, around = (), Element("")
     at = 0
 
     def block():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        return [(place, text)] if text else []
+        return [Block(place, text, *around[2:])] if text else []
 
     while at <= len(page):
         token = TOKEN.search(page, at)
         text = page[at:token.start() if token else len(page)]
-        if text and not (stack and stack[-1][1]):
+        if text and not (stack and stack[-1].hidden):
             if not parts:
-                place = tuple(name for name, _ in stack if name not in INLINE)
+                place = tuple(x.name for x in stack if x.name not in INLINE and x.name != "form")
+                around = stack[-1] if stack else Element("")
             parts.append(text)
         if not token:
             break
@@ -84,7 +112,7 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         elif name and name not in INLINE:
             yield from block()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].name == name), None)
             if depth is not None:
                 del stack[depth:]
         elif name in RAW:
@@ -93,22 +121,63 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         elif name and name not in VOID and not attributes.endswith("/"):
             ends = SIBLINGS.get(name, set() if name in INLINE else {"p"})
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends:
+                if stack[i].name in ends:
                     del stack[i:]
                     break
-                if stack[i][0] not in INLINE and stack[i][0] != "p":
+                if stack[i].name not in INLINE and stack[i].name != "p":
                     break
-            inside = {x for x, _ in stack}
-            marks = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
-            hidden = (bool(stack and stack[-1][1]) or name in ASIDE or name == "header" and not inside & {"article", "main"}
-                      or name not in ("html", "body", "article", "main") and bool(MARKED.search(marks)))
-            stack.append((name, hidden))
+            inside = {x.name for x in stack}
+            names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
+            _, hidden, outside, marks, in_article = stack[-1] if stack else Element("")
+            hidden = hidden or name in ASIDE or name == "header" and not inside & {"article", "main"}
+            marked = bool(MARKED.search(names))
+            if name == "main" or name == "article" and not marked:
+                if not in_article:
+                    outside, marks, in_article = marks, (), True
+            elif name == "form" or marked and name not in ("html", "body", "article"):
+                n_marks += 1
+                marks += (n_marks,)
+                if COMMENTS.search(names):
+                    comments.add(n_marks)
+            stack.append(Element(name, hidden, outside, marks, in_article))
     yield from block()
 
 
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """(path, text) of every block that isn't marked as no content, in page order."""
+    comments: set[int] = set()
+    blocks = list(page_blocks(page, comments))
+    total = sum(len(b.text) for b in blocks)
+    held: Counter[int] = Counter()
+    for b in blocks:
+        for mark in b.outside + b.marks:
+            held[mark] += len(b.text)
+    wrappers: set[int] = set()
+
+    def free() -> int:
+        return sum(len(b.text) for b in blocks if wrappers.issuperset(b.outside + b.marks))
+
+    for mark in sorted(held):
+        most = held[mark] == total if mark in comments else 2 * held[mark] > total
+        if most and WRAPPER * free() <= held[mark]:
+            wrappers.add(mark)
+    articles: Counter[tuple[int, ...]] = Counter()
+    for b in blocks:
+        if b.in_article and wrappers.issuperset(b.marks):
+            if wrappers.issuperset(b.outside):
+                articles[()] += len(b.text)
+            elif comments.isdisjoint(b.outside):
+                articles[b.outside] += len(b.text)
+    around = max(articles, key=articles.__getitem__, default=()) if held and not articles[()] else ()
+    if 2 * articles[around] <= free():
+        around = ()
+    return [(b.path, b.text) for b in blocks if wrappers.issuperset(b.marks)
+            and (wrappers.issuperset(b.outside) or b.outside == around)]
+
+
 def main_text(page: str) -> str:
     """The content blocks of a page, joined by line feeds."""
-    blocks = list(text_blocks(page))
+    blocks = text_blocks(page)
     if not blocks:
         return ""
     paths = defaultdict(lambda: [0, 0, 0])
