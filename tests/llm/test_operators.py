@@ -204,6 +204,16 @@ def test_extraction_reads_articles_inside_marked_wrappers():
         assert extract.main_text(f"<html><body><nav>Menu</nav>{page}<footer>Us</footer></body></html>") == want, page
 
 
+def test_extraction_keeps_lists_of_articles_directly_in_the_body():
+    paragraphs = [(f"Sentence {i}, with some more words; it ends here. " * 10).strip() for i in range(6)]
+    items = [f"Item {i}" for i in range(8)]
+    menu = "<div><ul><li>Home<li>News<li>Contact</ul></div>"
+    page = (f"<html><body>{menu}<h1>Title</h1><p>{'<p>'.join(paragraphs[:3])}<ul><li>{'<li>'.join(items)}</ul>"
+            f"<p>{'<p>'.join(paragraphs[3:])}</p>{menu}</body></html>")
+    want = "\n".join(["Title", *paragraphs[:3], *items, *paragraphs[3:]])
+    assert extract.main_text(page) == extract.main_text(page.replace("<body>", "<body><form>")) == want
+
+
 def test_licence_places_equal_plain_search(docs):
     got = {r.doc_id: r for r in licences.scan_licences(docs).collect()}
     last, gpl = sorted(got)[-2:]

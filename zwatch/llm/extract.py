@@ -6,6 +6,8 @@ have long, punctuated blocks on one path, menus many short ones. Both ratios
 are smoothed over neighbouring blocks, multiplied, and held against a threshold
 that follows from their spread on the page. Paths above it are content, and so
 is the rest of their container, such as headings and lists between paragraphs.
+Where most content stands directly in the body, which holds the menus too, only
+what lies between its first and last block is added, and headings just before.
 
 Parts that declare themselves no content (navigation, forms, comments, adverts
 and the like, by tag, role, class or id) take no part. Names such as has-sidebar
@@ -194,8 +196,14 @@ def main_text(page: str) -> str:
     least = THRESHOLD * (fused.mean() + fused.std())
     content = {path for path, values in scores.items() if math.fsum(values) / len(values) >= least}
     holders = {path[:-1] for path in content if len(path) > 3}
-    return "\n".join(text for path, text in blocks
-                     if path in content or any(path[:i] in holders for i in range(3, len(path))))
+    direct = [i for i, (path, _) in enumerate(blocks) if path in content and len(path) <= 3]
+    first, last = (direct[0], direct[-1]) if direct else (0, -1)
+    if 2 * sum(len(blocks[i][1]) for i in direct) <= sum(len(text) for path, text in blocks if path in content):
+        first, last = 0, -1
+    while 0 < first <= last and HEADINGS.intersection(blocks[first - 1][0][-1:]):
+        first -= 1
+    return "\n".join(text for i, (path, text) in enumerate(blocks) if path in content or first <= i <= last
+                     or any(path[:n] in holders for n in range(3, len(path))))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
