@@ -234,6 +234,13 @@ def test_toxicity_is_learned_and_leaves_clean_texts(spark):
     assert not any(i in ids for i in range(0, 600, 6)) and len(ids) >= 495 and 600 in ids
 
 
+def test_insults_are_learned_from_texts_of_two_words(spark):
+    # The insult is an invented word.
+    rows = [(f"w{chr(97 + i % 26)}{chr(97 + i // 26)} grumblex", 1) for i in range(100)]
+    rows += [(prose(i, 20).translate(str.maketrans("0123456789", "abcdefghij")), 0) for i in range(300)]
+    assert "grumblex$" in toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
+
+
 def test_grammar_marks_hits_by_context():
     tagger, grammar = toxicity.Tagger({"grumblex$": 9.0}), toxicity.build_grammar()
     hits = toxicity.clause_hits("You grumblex. She said: not a grumblex! grumblex", tagger, grammar)

@@ -175,7 +175,8 @@ def learn_insults(train: DataFrame) -> dict[str, float]:
     there are.
 
     Toxic texts that are near copies of each other share the three words of the
-    smallest checksum, and count once.
+    smallest checksum, and count once. Shorter texts count once if all their words
+    are the same.
     """
 
     def toxic_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +185,7 @@ def learn_insults(train: DataFrame) -> dict[str, float]:
                 forms = list(word_forms(text.as_py()))
                 words = WORD.findall(text.as_py().lower())
                 family = min((zlib.crc32(" ".join(three).encode()) for three in zip(words, words[1:], words[2:])),
-                             default=0)
+                             default=zlib.crc32(" ".join(words).encode()))
                 yield pa.RecordBatch.from_arrays([pa.array([family] * len(forms), pa.int64()),
                                                   pa.array(forms, pa.string())], names=["family", "form"])
 
