@@ -258,6 +258,13 @@ def test_quality_counts_and_verdict(spark):
     assert (got[300].n_words, got[300].base_failed, got[300].kept) == (0, True, False)
 
 
+def test_quality_model_grows_with_corpus_and_labels(spark):
+    texts = spark.range(100).select(F.expr("repeat('word ', 1000000)").alias("text"))
+    assert quality.bucket_count(texts.limit(1)) == 1 << 16 and quality.bucket_count(texts) == 195_312
+    labels = spark.range(250_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert quality.labelled_halves(labels).count() == 250_000
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(0)
     rows = [(i, [float(x) for x in rng.normal(size=24)]) for i in range(300)] + [(300, None), (301, [float("nan")] * 24)]

@@ -1,6 +1,7 @@
 """Keep documents whose language is closer to a trusted sample than to the raw corpus.
 
-Words and punctuation marks and their pairs are hashed into buckets. Two
+Words and punctuation marks and their pairs are hashed into buckets, whose
+number grows with the corpus. Two
 multinomials over the buckets are counted, one from trusted documents and one
 from all documents. A document's score is the mean log-likelihood ratio of its
 n-grams, so that length doesn't matter. Ratios of rare n-grams are drawn to 0,
@@ -21,12 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zwatch.sources.staging import stored
+from zwatch.sources.staging import broadcast_if_small, stored
 from zwatch.sources.tables import read_table
 
-BUCKETS = 1 << 16
-#: At most about so many labelled documents are used, chosen by a hash of their id.
-MAX_LABELLED = 100_000
+#: The least number of buckets; larger corpora have one for every TOKENS_PER_BUCKET tokens.
+MIN_BUCKETS = 1 << 16
+TOKENS_PER_BUCKET = 512
+#: Tokens are estimated from the size of the texts.
+TOKEN_BYTES = 5
 #: Documents need so many words, and at most this share of them in repeated 3-word phrases.
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -85,7 +88,13 @@ def base_counts(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"))
 
 
-def hashed_ngrams(docs: DataFrame) -> DataFrame:
+def bucket_count(docs: DataFrame) -> int:
+    """How many buckets the n-grams of these documents need."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(MIN_BUCKETS, size // (TOKEN_BYTES * TOKENS_PER_BUCKET))
+
+
+def hashed_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
     """The columns of docs with one row per token and per pair of neighbouring tokens, as its bucket."""
     tokens = F.regexp_extract_all(F.lower(_empty_if_null(F.col("text"))), F.lit(TOKEN), F.lit(0))
     singles = F.transform("tokens", lambda token: F.xxhash64(token))
@@ -94,41 +103,39 @@ def hashed_ngrams(docs: DataFrame) -> DataFrame:
     return (docs.withColumn("tokens", tokens).withColumn("singles", singles)
             .select(*rest, F.explode(F.concat("singles", F.slice(pairs, F.lit(1), F.greatest(
                 F.size("singles") - 1, F.lit(0))))).alias("hash"))
-            .select(*rest, F.pmod("hash", F.lit(BUCKETS)).cast("int").alias("bucket")))
+            .select(*rest, F.pmod("hash", F.lit(buckets)).cast("long").alias("bucket")))
 
 
-def labelled_sample(labels: DataFrame, max_rows: int = MAX_LABELLED) -> DataFrame:
-    """labelled_id, quality and counted (half of them) of about max_rows labelled documents at most."""
-    known = labels.filter("doc_id is not null and quality is not null")
-    share = int(min(1.0, max_rows / max(1, known.count())) * (1 << 30))
-    return known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share).groupBy(
+def labelled_halves(labels: DataFrame) -> DataFrame:
+    """labelled_id, quality and counted (half of them) of all labelled documents."""
+    return labels.filter("doc_id is not null and quality is not null").groupBy(
         F.col("doc_id").alias("labelled_id")).agg(F.max("quality").alias("quality")).withColumn(
         "counted", F.pmod(F.xxhash64("labelled_id", F.lit("half")), F.lit(2)) == 0)
 
 
-def fit_ratios(docs: DataFrame, sample: DataFrame) -> DataFrame:
+def fit_ratios(docs: DataFrame, labelled: DataFrame, buckets: int) -> DataFrame:
     """bucket and ratio, the log of its probability in trusted documents over that in all documents."""
-    trusted = F.broadcast(sample.filter("counted and quality = 1"))
+    trusted = broadcast_if_small(labelled.filter("counted and quality = 1"))
     marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("labelled_id"), "left").select(
         "text", F.col("labelled_id").isNotNull().cast("long").alias("trusted"))
-    counts = stored(hashed_ngrams(marked).groupBy("bucket").agg(
+    counts = stored(hashed_ngrams(marked, buckets).groupBy("bucket").agg(
         F.count("*").alias("n_all"), F.sum("trusted").alias("n_trusted")), "ngram-counts")
     total = counts.agg(F.sum("n_all").alias("all"), F.sum("n_trusted").alias("trusted")).first()
     expected = F.col("n_all") * F.lit((total["trusted"] or 0) / (total["all"] or 1))
     return counts.select("bucket", F.log((F.col("n_trusted") + PRIOR_COUNT) / (expected + PRIOR_COUNT)).alias("ratio"))
 
 
-def score_documents(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
     """scored_id and the mean ratio of its n-grams; documents without any have no row."""
-    # ratios has at most BUCKETS rows.
-    return (hashed_ngrams(docs.select("doc_id", "text")).join(F.broadcast(ratios), "bucket")
+    return (hashed_ngrams(docs.select("doc_id", "text"), buckets).join(broadcast_if_small(ratios), "bucket")
             .groupBy(F.col("doc_id").alias("scored_id")).agg(F.avg("ratio").alias("score")))
 
 
-def choose_threshold(scores: DataFrame, sample: DataFrame) -> float:
+def choose_threshold(scores: DataFrame, labelled: DataFrame) -> float:
     """The score that lies equally many deviations from the good and the bad documents' means."""
     of = {row["quality"]: row for row in
-          scores.join(F.broadcast(sample.filter("not counted")), F.col("scored_id") == F.col("labelled_id")).groupBy("quality")
+          scores.join(broadcast_if_small(labelled.filter("not counted")), F.col("scored_id") == F.col("labelled_id"))
+          .groupBy("quality")
           .agg(F.avg("score").alias("mean"), F.coalesce(F.stddev("score"), F.lit(0.0)).alias("spread")).collect()}
     good, bad = of.get(1), of.get(0)
     if not good:
@@ -141,9 +148,9 @@ def choose_threshold(scores: DataFrame, sample: DataFrame) -> float:
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Base counts, score and verdict of every document; labels holds doc_id and quality (1 good, 0 bad)."""
-    sample = stored(labelled_sample(labels), "labelled-sample")
-    scores = stored(score_documents(docs, fit_ratios(docs, sample)), "quality-scores")
-    good = F.coalesce(F.col("score") >= F.lit(choose_threshold(scores, sample)), F.lit(False))
+    labelled, buckets = stored(labelled_halves(labels), "labelled-halves"), bucket_count(docs)
+    scores = stored(score_documents(docs, fit_ratios(docs, labelled, buckets), buckets), "quality-scores")
+    good = F.coalesce(F.col("score") >= F.lit(choose_threshold(scores, labelled)), F.lit(False))
     return (base_counts(docs).join(scores, F.col("doc_id").eqNullSafe(F.col("scored_id")), "left").drop("scored_id")
             .withColumn("kept", ~F.col("base_failed") & good))
 
