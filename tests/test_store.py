@@ -2,12 +2,13 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from zwatch.functions.parse import parse_timestamp
 from zwatch.operators.store import keep_latest, merge_into_table
 from zwatch.plans.crossdomain import cross_domain_correlation
-from zwatch.sources.io import read_csv, write_csv
+from zwatch.sources.io import read_csv, read_saved, save_table, table_location, write_csv
 from zwatch.streaming import replay
 
 
@@ -25,6 +26,37 @@ def test_later_merges_keep_earlier_rows(spark):
     assert spark.table(table).count() == 40
 
 
+def test_results_outlive_later_saves(spark):
+    name = "saved_" + uuid.uuid4().hex[:8]
+    first = save_table(spark.range(3), name)
+    by_name = spark.table(name)
+    second = save_table(spark.range(5), name)
+    other = save_table(spark.range(7).withColumn("day", F.lit(1)), name, ["day"])
+    assert [df.count() for df in (first, by_name, second, other, spark.table(name))] == [3, 3, 5, 7, 7]
+    spark.sql(f"drop table {name}")
+    assert read_saved(spark, table_location(spark, name)).count() == 7
+
+
+def test_a_merge_that_dies_changes_nothing(spark, monkeypatch):
+    table = "store_" + uuid.uuid4().hex[:8]
+    merge = lambda rows: merge_into_table(spark, table, rows, ["k"], keep_latest("version"))
+    rows = spark.range(30).select(F.col("id").alias("k"), F.lit(1).alias("version"))
+    before = merge(rows)
+
+    def dies(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr("zwatch.operators.store.switch_parts", dies)
+        with pytest.raises(KeyboardInterrupt):
+            merge(rows.withColumn("version", F.lit(2)))
+    versions = lambda df: [tuple(r) for r in df.groupBy("version").count().orderBy("version").collect()]
+    assert versions(before) == versions(spark.table(table)) == versions(read_saved(spark, table_location(spark, table)).select(*before.columns)) == [(1, 30)]
+    after = merge(rows.where("k < 4").withColumn("version", F.lit(3)))
+    assert versions(after) == versions(spark.table(table)) == [(1, 26), (3, 4)] and versions(before) == [(1, 30)]
+    assert merge(rows.limit(0)).count() == 30
+
+
 def test_timestamp_with_a_line_feed_is_malformed(spark):
     df = spark.createDataFrame([("2026-03-01 00:00:00\n",), ("2026-03-01 00:00:00",)], "t string")
     assert df.where(parse_timestamp("t").isNotNull()).count() == 1

@@ -45,6 +45,27 @@ def test_stream_dedup_equals_batch_dedup(spark, odd):
     _same(got, want)
 
 
+def test_many_micro_batches_lose_no_row(spark, odd):
+    raw = read_table(spark, odd, "sensor_readings")
+    _same(replay.replay_dedup(spark, odd, slices=25), iot.readings_dedup(raw))
+    want = logs.log_incidents(read_table(spark, odd, "server_logs")).drop("spike_zscore")
+    _same(replay.replay_incidents(spark, odd, slices=12).select(*want.columns), want)
+
+
+def test_late_rows_end_a_stream_with_an_error(spark, scratch_dir):
+    """A late row in an early micro-batch, with a session that keeps few progress reports."""
+    from zwatch.streaming.alerts import REPORTS_SETTING, run_to_sink
+    from zwatch.streaming.dedup import dedup_stream
+
+    spark.conf.set(REPORTS_SETTING, "2")
+    for minute in (0, 60, 70, 1, 120, 180, 240):
+        row = spark.range(1).selectExpr("id", f"timestamp_ntz'2026-03-01' + make_dt_interval(0, 0, {minute}) received_at")
+        row.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/rows.parquet")
+    stream = stream_table(spark, scratch_dir, "rows", max_files_per_trigger=1)
+    with pytest.raises(RuntimeError, match="1 rows came after the watermark"):
+        run_to_sink(dedup_stream(stream), scratch_dir + "/sink", scratch_dir + "/ck")
+
+
 def test_restart_emits_every_alert_once(spark, odd, scratch_dir):
     raw = read_table(spark, odd, "sensor_readings")
     saved = save_baselines(raw_tables(spark, odd), "restart_baselines")

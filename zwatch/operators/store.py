@@ -6,12 +6,11 @@ resolves to one row (the latest version, or the largest score). Grouping
 treats NULL keys as equal, and the aggregates are partial, so a hot key is
 pre-aggregated before the shuffle.
 
-The store is partitioned into hash buckets of the key. A merge reads only
-the buckets that incoming keys fall into (partition pruning), and replaces
-only those buckets (dynamic partition overwrite), so its cost follows the
-incoming batch rather than the size of the store. Buckets that replace stored
-ones are checkpointed first, because a table cannot be overwritten by a plan
-that still reads it.
+The store is split into hash buckets of the key, each in a folder of its own.
+A merge reads only the buckets that incoming keys fall into and writes them
+anew elsewhere, so its cost follows the incoming batch rather than the size of
+the store. One entry in the table's log then makes the new buckets current,
+all at once: a merge that dies before leaves the store as it was.
 """
 
 from __future__ import annotations
@@ -21,8 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zwatch.session import checkpoint_dir, materialize
-from zwatch.sources.io import table_at, table_location
+from zwatch.sources.io import current_parts, new_folder, switch_parts, table_location
 
 BUCKET = "_bucket"
 # Buckets of a store; size them so that one bucket holds roughly 1 GB.
@@ -33,6 +31,23 @@ def bucket_of(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
+def _show_in_catalog(name: str, location: str, rows: DataFrame, parts: dict[str, str], fresh: dict[str, str]) -> None:
+    """Point the catalog table at the current buckets, one partition each."""
+    spark = rows.sparkSession
+    known = spark.catalog.tableExists(name)
+    if not known:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"create table {name} ({columns}) using parquet partitioned by ({BUCKET}) "
+                  f"location '{location}'")
+    if parts:
+        places = " ".join(f"partition ({BUCKET} = {bucket.split()[0]}) location '{location}/{part}'"
+                          for bucket, part in parts.items())
+        spark.sql(f"alter table {name} add if not exists {places}")
+    for bucket, part in fresh.items() if known else ():
+        spark.sql(f"alter table {name} partition ({BUCKET} = {bucket.split()[0]}) set location '{location}/{part}'")
+    spark.catalog.refreshTable(name)
+
+
 def merge_into_table(
     spark: SparkSession,
     name: str,
@@ -45,36 +60,33 @@ def merge_into_table(
 
     ``resolve`` gets the non-key column names and returns one aggregate per
     column, aliased to that column. Merging the same rows again changes
-    nothing as long as the aggregates are idempotent (max, max_by).
+    nothing as long as the aggregates are idempotent (max, max_by). A store
+    keeps the number of buckets of its first merge.
     """
-    if not checkpoint_dir(spark):
-        raise RuntimeError("merging into a table needs a shared checkpoint folder (spark.checkpoint.dir)")
+    location = table_location(spark, name)
+    number, parts = current_parts(spark, location)
+    # The log names each bucket by its own number and that of all buckets.
+    buckets = int(next(iter(parts)).split(" of ")[1]) if parts else buckets
     columns = incoming.columns
     rest = [c for c in columns if c not in key]
-    tagged = incoming.withColumn(BUCKET, bucket_of(key, buckets))
-    # Read by path: a catalog may not know the table, or not all of its buckets.
-    stored = table_at(spark, table_location(spark, name))
-    combined = tagged
-    if stored is not None:
-        # At most ``buckets`` values: the touched buckets prune the stored partitions.
-        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-        combined = stored.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET).unionByName(tagged)
+    combined = incoming.withColumn(BUCKET, bucket_of(key, buckets))
+    # At most ``buckets`` values, none of them computed for a new store.
+    touched = [f"{r[0]} of {buckets}" for r in combined.select(BUCKET).distinct().collect()] if parts else []
+    stored = [f"{location}/{parts[b]}" for b in touched if b in parts]
+    if stored:
+        rows = spark.read.schema(incoming.schema).parquet(*stored)
+        combined = combined.unionByName(rows.withColumn(BUCKET, bucket_of(key, buckets)))
     merged = combined.groupBy(BUCKET, *key).agg(*resolve(rest)).select(*columns, BUCKET)
-    if stored is not None:
-        merged = materialize(merged)
     # Each task writes its buckets one after another: one file per bucket it holds.
-    merged = merged.sortWithinPartitions(BUCKET)
-    writer = (merged.write.format("parquet").partitionBy(BUCKET)
-              .option("path", table_location(spark, name)))
-    if stored is None:
-        writer.mode("overwrite").saveAsTable(name)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, path=table_location(spark, name), source="parquet")
-        spark.catalog.recoverPartitions(name)
-        spark.catalog.refreshTable(name)
-    return table_at(spark, table_location(spark, name)).select(*columns)
+    folder = new_folder()
+    merged.sortWithinPartitions(BUCKET).write.partitionBy(BUCKET).parquet(f"{location}/{folder}")
+    written = spark.read.schema(merged.schema).parquet(f"{location}/{folder}").select(BUCKET).distinct().collect()
+    fresh = {f"{row[0]} of {buckets}": f"{folder}/{BUCKET}={row[0]}" for row in written}
+    parts |= fresh
+    switch_parts(spark, location, number + 1, parts)
+    _show_in_catalog(name, location, merged, parts, fresh)
+    paths = [f"{location}/{part}" for part in parts.values()]
+    return spark.read.schema(incoming.schema).parquet(*paths) if paths else incoming.limit(0)
 
 
 def keep_latest(version: str) -> Callable[[list[str]], list[Column]]:

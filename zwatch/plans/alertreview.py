@@ -13,7 +13,7 @@ from zwatch.operators.sessions import join_close
 from zwatch.plans.crossdomain import raw_tables, unified_alerts
 from zwatch.plans.domains import DOMAINS
 from zwatch.plans.iot import iot_alerts, iot_sensor_alerts
-from zwatch.sources.io import load_table, save_table
+from zwatch.sources.io import save_table
 from zwatch.sources.tables import READINGS, read_table
 
 #: What makes two alerts of different runs the same; scores depend on the run's baseline.
@@ -40,8 +40,7 @@ def alert_incidents(feed: DataFrame, quiet_minutes: int = 5) -> DataFrame:
 
 def save_incidents(raws: dict[str, DataFrame], table: str) -> DataFrame:
     """Write the incidents of all domains as a table, replacing earlier contents, and return its rows."""
-    save_table(alert_incidents(unified_alerts(raws)), table)
-    return load_table(next(iter(raws.values())).sparkSession, table)
+    return save_table(alert_incidents(unified_alerts(raws)), table)
 
 
 def compare_alerts(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from zwatch.operators.ranking import top_k
 from zwatch.operators.store import keep_max, merge_into_table
 from zwatch.plans import sql
 from zwatch.plans.domains import DOMAINS, Domain, alerts, flagged
-from zwatch.sources.io import load_table, save_table
+from zwatch.sources.io import save_table
 from zwatch.sources.tables import read_table
 
 ALERT_TABLES = {"iot": "iot_alerts", "trades": "trade_alerts", "orders": "order_alerts",
@@ -155,20 +155,17 @@ def domain_baselines(raws: dict[str, DataFrame]) -> DataFrame:
 
 
 def save_baselines(raws: dict[str, DataFrame], table: str) -> DataFrame:
-    """Fit and save every domain's baseline as a catalog table; returns the table."""
-    spark = next(iter(raws.values())).sparkSession
-    save_table(domain_baselines(raws), table)
-    return load_table(spark, table)
+    """Fit and save every domain's baseline as a catalog table; returns the saved rows."""
+    return save_table(domain_baselines(raws), table)
 
 
 def save_alert_tables(raws: dict[str, DataFrame], threshold: float = 3.0) -> DataFrame:
     """Save each domain's alert rows as a catalog table and count them back by name."""
-    spark = next(iter(raws.values())).sparkSession
     counts = []
     for name, domain in DOMAINS.items():
         table = ALERT_TABLES[name]
-        save_table(alerts(domain, _typed(domain, raws), threshold=threshold), table)
-        counts.append(load_table(spark, table).agg(F.count(F.lit(1)).alias("row_count"))
+        saved = save_table(alerts(domain, _typed(domain, raws), threshold=threshold), table)
+        counts.append(saved.sparkSession.table(table).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), "row_count"))
     out = union_all(counts)
     return out

@@ -229,9 +229,8 @@ def iot_guarded_alert_job(raw: DataFrame, output: str) -> JobResult:
 def dashboard_job(raws: dict[str, DataFrame], table: str, output: str, threshold: float = 3.0) -> DataFrame:
     """Records and alerts per domain plus a total, saved as a catalog table and a CSV folder."""
     summary = materialize(domain_summary(raws, threshold))
-    save_table(summary, table)
     write_csv(summary, output, single_file=True)
-    return summary.sparkSession.table(table)
+    return save_table(summary, table)
 
 
 def validate_job_parameters(domain: str, threshold) -> float:

@@ -5,7 +5,7 @@
         --sink /alerts/logs --checkpoint /checkpoints/logs_alerts
 
 The source is a folder that receives the raw table's Parquet files; the
-baseline is a table written by ``baseline_save`` (a Parquet path). The
+baseline is the folder of a table of saved baselines. The
 query resumes from its checkpoint, so a restart never loses or repeats an
 alert row. With ``--once`` it processes what is present and stops.
 """
@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="zwatch.streaming", description="Run a domain's alert stream.")
     parser.add_argument("--domain", required=True, help=f"one of {', '.join(DOMAINS)}")
     parser.add_argument("--source", required=True, help="folder receiving the raw table's Parquet files")
-    parser.add_argument("--baseline", required=True, help="Parquet path of a saved baseline table")
+    parser.add_argument("--baseline", required=True, help="folder of a saved baseline table")
     parser.add_argument("--sink", required=True, help="folder the alert rows are appended to")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this query")
     parser.add_argument("--threshold", type=float, default=3.0)
@@ -33,18 +33,19 @@ def main(argv: list[str] | None = None) -> int:
         print("zwatch.streaming: unknown domain or non-positive threshold", file=sys.stderr)
         return 2
     from zwatch.session import build_session
-    from zwatch.streaming.alerts import alert_stream
+    from zwatch.sources.io import read_saved
+    from zwatch.streaming.alerts import alert_stream, follow
 
     spark = build_session("zwatch-alert-stream")
     domain = DOMAINS[args.domain]
     schema = spark.read.parquet(args.source).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", args.files_per_trigger)
               .parquet(args.source))
-    saved = spark.read.parquet(args.baseline)
+    saved = read_saved(spark, args.baseline)
     query = alert_stream(spark, stream, domain, saved, args.sink, args.checkpoint, args.threshold,
                          available_now=args.once)
     if not args.once:
-        query.awaitTermination()
+        follow(query)
     return 0
 
 

@@ -1,39 +1,19 @@
-"""Dropping redelivered rows from a stream with bounded state.
-
-Streaming de-duplication sends every row to the task that owns its key, so
-all copies of a row would meet in one task. A stateless pre-pass first
-drops copies inside each Arrow batch of each partition (pandas, on the
-executors), so a row delivered many times crosses the shuffle at most once
-per batch; the stateful step then removes the copies that remain.
-"""
+"""Dropping redelivered rows from a stream with bounded state."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from zwatch.functions.time import as_event_time
 
 
-def _drop_local_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch.drop_duplicates()
-
-
-def drop_local_copies(df: DataFrame) -> DataFrame:
-    """Remove exact copies within each batch of each partition (no shuffle)."""
-    return df.mapInPandas(_drop_local_copies, df.schema)
-
-
 def dedup_stream(stream_raw: DataFrame, arrival: str = "received_at", delay: str = "10 minutes") -> DataFrame:
     """Emit each distinct row once (all columns equal, NULLs equal).
 
     Copies carry the same arrival time, so state for a row can be dropped
-    once the watermark on arrival time has passed it.
+    once the watermark on arrival time has passed it. All copies of a row meet
+    in one task, which holds the row once and lets them pass one by one.
     """
     columns = stream_raw.columns
-    local = drop_local_copies(stream_raw)
-    timed = local.withColumn("_arrival", as_event_time(arrival)).withWatermark("_arrival", delay)
+    timed = stream_raw.withColumn("_arrival", as_event_time(arrival)).withWatermark("_arrival", delay)
     return timed.dropDuplicates([*columns, "_arrival"]).select(*columns)
