@@ -12,6 +12,8 @@ and a function of ``(spark, folder)`` applies it to the tables of a folder.
     licences     licence notices found by rare words and their positions
     toxicity     toxic clauses found by a weighted pattern grammar
     quality      language quality against a trusted sample
+    merkle       one digest for a table, with a proof for every row
+    collocations phrases whose words occur together more often than apart
     topk         exact nearest neighbours by inner product
     words        hashes of words and shingles for batches of texts
 """
