@@ -14,6 +14,8 @@ and a function of ``(spark, folder)`` applies it to the tables of a folder.
     quality      language quality against a trusted sample
     merkle       one digest for a table, with a proof for every row
     collocations phrases whose words occur together more often than apart
+    repeats      passages that occur again anywhere, cut to the byte
+    bitmaps      which of very many numbers may matter, in fixed size
     topk         exact nearest neighbours by inner product
     words        hashes of words and shingles for batches of texts
 """

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zwatch.llm.bitmaps import bitmap, known
 from zwatch.llm.words import mix
 from zwatch.sources.staging import stored
 from zwatch.sources.tables import read_table
@@ -34,8 +35,6 @@ TOP = 2000
 COVERED_PERCENT = 80
 
 CHUNK_BYTES = 8 << 20
-#: Size of the bitmap of frequent parts, and of the slices in which it is put together.
-BITS, SLICE_BITS = 1 << 27, 1 << 20
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BREAKS = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
@@ -124,12 +123,12 @@ class Vocabulary(dict):
         return number
 
 
-def phrase_bits(codes: Sequence[np.ndarray]) -> np.ndarray:
-    """The bit of each phrase, given the codes of its first words, its second words and so on."""
+def phrase_numbers(codes: Sequence[np.ndarray]) -> np.ndarray:
+    """A number below 2^63 for each phrase, given the codes of its first words, its second words and so on."""
     mixed = np.zeros(len(codes[0]), np.uint64)
     for code in codes:
         mixed = mix(mixed + code + np.uint64(1))
-    return mixed % np.uint64(BITS)
+    return mixed >> np.uint64(1)
 
 
 def distinct(columns: Sequence[np.ndarray]) -> tuple[list[tuple], list[int]]:
@@ -169,9 +168,8 @@ def sequences(text: bytes, vocabulary: Vocabulary, lengths: Sequence[int], part:
     fits = words != Vocabulary.END
     if frequent is not None:
         codes, n = vocabulary.codes[words], len(words) - part + 1
-        bits = phrase_bits([codes[i:i + max(n, 0)] for i in range(part)])
-        known = frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
-        fits = np.logical_and.reduce([fits[i:i + max(n, 0)] for i in range(part)]) & known.astype(bool)
+        numbers = phrase_numbers([codes[i:i + max(n, 0)] for i in range(part)])
+        fits = np.logical_and.reduce([fits[i:i + max(n, 0)] for i in range(part)]) & known(frequent, numbers)
     for length in lengths:
         n = len(fits) - (length - part)
         if n > 0:
@@ -219,28 +217,17 @@ def count_phrases(texts: DataFrame, lengths: Sequence[int], part: int = 1, frequ
                                                        ).select("lang", "words", "phrase", "count")
 
 
-def bitmap(phrases: DataFrame) -> np.ndarray:
-    """One bit for every phrase (lang, phrase), put together in slices; its size does not depend on their number."""
+def numbers_of(phrases: DataFrame) -> DataFrame:
+    """The number of every phrase (lang, phrase), the same that ``phrase_numbers`` gives."""
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = [[zlib.crc32(word, zlib.crc32(lang.encode())) for word in phrase.encode().split(b" ")]
                      for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist())]
             if codes:
-                places = phrase_bits(np.array(codes, np.uint64).T).astype(np.int64)
-                yield pa.record_batch([places // SLICE_BITS, places % SLICE_BITS], ["slice", "bit"])
+                yield pa.record_batch([phrase_numbers(np.array(codes, np.uint64).T).astype(np.int64)], ["number"])
 
-    def join(key: tuple, table: pa.Table) -> pa.Table:
-        flags = np.zeros(SLICE_BITS, np.uint8)
-        flags[table["bit"].to_numpy()] = 1
-        return pa.table({"slice": [key[0].as_py()], "flags": [np.packbits(flags, bitorder="little").tobytes()]})
-
-    slices = (phrases.select("lang", "phrase").mapInArrow(bits, "slice long, bit long").distinct()
-              .groupBy("slice").applyInArrow(join, "slice long, flags binary"))
-    whole = np.zeros(BITS // 8, np.uint8)
-    for row in slices.toLocalIterator():
-        whole[row.slice * SLICE_BITS // 8:][:SLICE_BITS // 8] = np.frombuffer(row.flags, np.uint8)
-    return whole
+    return phrases.select("lang", "phrase").mapInArrow(convert, "number long")
 
 
 def sub_phrases(start: int, length: Column | int) -> Column:
@@ -276,8 +263,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
     words = stored(count_phrases(texts, [1]), "word-counts")
     frequent = words.where(F.col("count") >= min_count)
-    pairs = stored(count_phrases(texts, [2], 1, bitmap(frequent)).where(F.col("count") >= min_count), "pair-counts")
-    longer = count_phrases(texts, range(3, MAX_WORDS + 1), 2, bitmap(pairs)).where(F.col("count") >= min_count)
+    pairs = stored(count_phrases(texts, [2], 1, bitmap(numbers_of(frequent))).where(F.col("count") >= min_count), "pair-counts")
+    longer = count_phrases(texts, range(3, MAX_WORDS + 1), 2, bitmap(numbers_of(pairs))).where(F.col("count") >= min_count)
     candidates = stored(pairs.unionByName(longer), "phrase-counts")
     around = covered(candidates)
     free = (candidates.join(around, ["lang", "phrase"], "left")

@@ -28,6 +28,7 @@ from zwatch.sources.staging import stored
 from zwatch.sources.tables import read_table
 
 FANOUT = 2
+LEVELS_PER_PLAN = 4
 #: A step of a proof: the siblings before and after the node, one digest after another.
 STEPS = "array<struct<before: binary, after: binary>>"
 
@@ -102,7 +103,7 @@ def levels(leaves: DataFrame, fanout: int = FANOUT) -> list[DataFrame]:
 def proofs(built: list[DataFrame], fanout: int = FANOUT) -> DataFrame:
     """tree, position and digest of every leaf, with its tree's ``root`` and the ``steps`` to it."""
     above = None
-    for level in reversed(built):
+    for height, level in enumerate(reversed(built), 1):
         top = level.where("size = 1").select("tree", "position", "digest", F.col("digest").alias("root"),
                                              F.array().cast(STEPS).alias("steps"))
         if above is not None:
@@ -111,7 +112,8 @@ def proofs(built: list[DataFrame], fanout: int = FANOUT) -> DataFrame:
             step = F.array(F.struct("before", "after"))
             top = top.unionByName(lower.join(parent, ["tree", "_parent"]).select(
                 "tree", "position", "digest", "root", F.concat(step, "_steps").alias("steps")))
-        above = top
+        # Many joins in one plan would weigh on the driver.
+        above = top if height % LEVELS_PER_PLAN else stored(top, "proofs")
     return above
 
 
