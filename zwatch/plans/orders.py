@@ -18,6 +18,7 @@ from zwatch.plans import sql
 from zwatch.plans.domains import ORDERS, alerts, score
 from zwatch.sources.conform import ORDERS_SPEC, cast_failures, conform
 from zwatch.sources.report import report
+from zwatch.sources.staging import broadcast_if_small, stored
 from zwatch.sources.tables import ORDERS as ORDERS_TABLE
 from zwatch.sources.tables import read_table
 
@@ -96,6 +97,34 @@ def split_bulk_orders(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
         "order_id", "customer_id", "product", "timestamp", "quantity", "orders_24h", "units_24h")
 
 
+def coupon_combinations(raw: DataFrame, threshold: float = 3.0, least: int = 2) -> DataFrame:
+    """Pairs and triples of products that customers bought with abused coupons, with how often and how typically.
+
+    A customer's basket holds all products of such orders. Combinations grow
+    from frequent ones only: a triple is counted where all its pairs are frequent.
+    """
+    abused = score(ORDERS, orders(raw)).where((F.col("disc_zscore") > threshold) & F.col("customer_id").isNotNull())
+    items = stored(abused.select("customer_id", "product").distinct(), "coupon-items")
+    item = {name: items.select("customer_id", F.col("product").alias(name)) for name in ("a", "b", "c")}
+    in_pairs = stored(item["a"].join(item["b"], "customer_id").where("a < b"), "coupon-pairs")
+    pairs = stored(in_pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= least),
+                   "frequent-pairs")
+    known = broadcast_if_small(pairs.select("a", "b"))
+    triples = in_pairs.join(known, ["a", "b"], "left_semi").join(item["c"], "customer_id").where("b < c")
+    for first, second in ("ac", "bc"):
+        triples = triples.join(known.select(F.col("a").alias(first), F.col("b").alias(second)), [first, second], "left_semi")
+    frequent = triples.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= least)
+    found = pairs.select("a", "b", F.lit(None).cast("string").alias("c"), "baskets").unionByName(frequent)
+    total = items.agg(F.count_distinct("customer_id").alias("total"))
+    shares = stored(items.groupBy("product").agg(F.count(F.lit(1)).alias("n")).crossJoin(F.broadcast(total)).select(
+        "product", (F.col("n") / F.col("total")).alias("share"), "total"), "product-shares")
+    lift = F.col("baskets") / F.max("total")
+    per_product = found.withColumn("product", F.explode(F.array_compact(F.array("a", "b", "c")))).join(shares, "product")
+    product = F.aggregate(F.array_sort(F.collect_list("share")), F.lit(1.0), lambda all_, share: all_ * share)
+    return per_product.groupBy("a", "b", "c", "baskets").agg((lift / product).alias("lift")).select(
+        F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("c").alias("product_c"), "baskets", "lift")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables.
 
 _BASE = f"""with r as ({sql.ORDERS_TYPED}),
@@ -174,3 +203,7 @@ def run_order_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_split_bulk_orders(spark: SparkSession, folder: str) -> DataFrame:
     return split_bulk_orders(_raw(spark, folder))
+
+
+def run_coupon_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    return coupon_combinations(_raw(spark, folder))

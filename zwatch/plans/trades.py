@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zwatch.functions.scores import signed_zscore
-from zwatch.functions.time import bucket_start
+from zwatch.functions.time import as_event_time, bucket_start
 from zwatch.operators.baseline import fit_baseline, group_zscores
 from zwatch.operators.dedup import latest_by_key
 from zwatch.operators.profile import profile
@@ -24,6 +24,7 @@ from zwatch.operators.ranking import desc_ties_asc, top_k
 from zwatch.plans import sql
 from zwatch.plans.domains import TRADES, alerts, score
 from zwatch.sources.conform import TRADES_SPEC, cast_failures, conform
+from zwatch.sources.io import save_table
 from zwatch.sources.report import report
 from zwatch.sources.staging import broadcast_if_small, stored
 from zwatch.sources.tables import TRADES as TRADES_TABLE
@@ -233,5 +234,43 @@ select ticker, bar_start, arg_min(price, ("timestamp", trade_id)) open, max(pric
 from f group by 1, 2"""
 
 
+def flash_crashes(raw: DataFrame, minutes: int = 30, fall_pct: float = 10.0, recovered_pct: float = 50.0) -> DataFrame:
+    """Trades at the bottom of a sharp fall that was soon made up for.
+
+    A crash is lower than every price of the ``minutes`` before it and no higher
+    than any of those after it. Prices are reduced to the extremes of each second
+    before the look around, and each second is laid into all hours that it can
+    be seen from, so a busy ticker spreads over as many tasks as it has hours.
+    """
+    reach = 60 * minutes
+    priced = trades(trade_latest(raw)).where(F.col("timestamp").isNotNull() & (F.col("price") > 0)).select(
+        "trade_id", "ticker", "timestamp", "price", F.unix_seconds(as_event_time("timestamp")).alias("_second"))
+    hour = F.floor(F.col("_second") / 3600)
+    seen_from = F.array_distinct(F.array(*[F.floor((F.col("_second") + s) / 3600) for s in (-reach, 0, reach)]))
+    seconds = priced.groupBy("ticker", "_second").agg(F.max("price").alias("_high"), F.min("price").alias("_low")).select(
+        "*", F.explode(seen_from).alias("_hour"))
+    in_hour = Window.partitionBy("ticker", "_hour").orderBy("_second")
+    in_second = Window.partitionBy("ticker", "_hour", "_second").orderBy("trade_id")
+    frames = {"before": (in_hour.rangeBetween(-reach, -1), in_second.rowsBetween(Window.unboundedPreceding, -1)),
+              "after": (in_hour.rangeBetween(1, reach), in_second.rowsBetween(1, Window.unboundedFollowing))}
+    around = seconds.select("ticker", "_second", "_hour", *[
+        f(c).over(frames[side][0]).alias(f"{c}_{side}") for side in frames for f, c in ((F.max, "_high"), (F.min, "_low"))])
+    seen = priced.withColumn("_hour", hour).join(around, ["ticker", "_hour", "_second"]).withColumns({
+        f"{name}_{side}": pick(f"{name}_{side}", f("price").over(frames[side][1]))
+        for side in frames for name, pick, f in (("_high", F.greatest, F.max), ("_low", F.least, F.min))})
+    drop = F.col("_high_before") - F.col("price")
+    fall, recovered = 100 * drop / F.col("_high_before"), 100 * (F.col("_high_after") - F.col("price")) / drop
+    lowest = (F.col("_low_before") > F.col("price")) & (F.col("_low_after") >= F.col("price"))
+    return seen.where(lowest).select(
+        "trade_id", "ticker", F.col("timestamp").alias("low_at"), F.col("_high_before").alias("high_before"),
+        F.col("price").alias("low"), F.col("_high_after").alias("high_after"), fall.alias("fall_pct"),
+        recovered.alias("recovered_pct")).where((F.col("fall_pct") >= fall_pct) & (F.col("recovered_pct") >= recovered_pct))
+
+
+def run_flash_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the crashes as a table, replacing earlier contents, and return its rows."""
+    return save_table(flash_crashes(_raw(spark, folder)), "flash_crashes_" + uuid.uuid4().hex[:12])
+
+
 def run_trade_bars(spark: SparkSession, folder: str) -> DataFrame:
     return trade_bars(_raw(spark, folder))

@@ -222,6 +222,8 @@ def synth_posts(posts: DataFrame, n: int, seed: int = 42, start: str = "2026-03-
     known = commonest(posts.select(F.explode(F.split("hashtags", r"\|")).alias("tag")), "tag", N_NORMAL_TAGS + 3)
     normal_tags, viral_tags, pump_tags = known[:N_NORMAL_TAGS], [known[0], known[-3]], known[-2:]
     topics = [tag.lstrip("#").lower() for tag in normal_tags]
+    # Between two common words of the posts: longer ones, so that they are not all articles.
+    words = commonest(posts.select(F.explode(F.regexp_extract_all("text", F.lit(r"(\p{L}{5,})"))).alias("word")), "word", 20)
     seconds = int(span.total_seconds())
     regime = R.uniform(seed, "regime", "id")
     viral = regime < 0.02
@@ -238,14 +240,19 @@ def synth_posts(posts: DataFrame, n: int, seed: int = 42, start: str = "2026-03-
     )
     bot_draw = R.uniform(seed, "bot", "id")
     is_bot = F.when(viral, bot_draw < 0.3).when(pump, F.lit(True)).otherwise(bot_draw < 0.05)
-    topic = F.element_at(F.array(*[F.lit(t) for t in topics]),
-                         (R.choice_index(len(topics), seed, "topic", "id") + 1).cast("int"))
+
+    def drawn(options: list[str], stream: str) -> Column:
+        """One of the options; an empty text if there are none."""
+        return F.element_at(F.array(*[F.lit(t) for t in options or [""]]),
+                            (R.choice_index(len(options) or 1, seed, stream, "id") + 1).cast("int"))
+
     rows = _base(spark, n, partitions).select(
         "id",
         R.choice_index(size, seed, "user", "id").alias("_idx"),
         _plus(_ts(start), seconds=R.choice_index(seconds, seed, "time", "id").cast("int")).alias("timestamp"),
         tags.alias("_tags"),
-        topic.alias("_topic"),
+        drawn(topics, "topic").alias("_topic"), drawn(words, "word_before").alias("_before"),
+        drawn(words, "word_after").alias("_after"),
         F.floor(likes).cast("int").alias("likes"),
         F.floor(R.exponential(10, seed, "retweets", "id")).cast("int").alias("retweets"),
         is_bot.alias("is_bot"),
@@ -253,7 +260,7 @@ def synth_posts(posts: DataFrame, n: int, seed: int = 42, start: str = "2026-03-
     )
     return _lookup(rows, users, size).select(
         "timestamp", "user_id",
-        F.concat(F.lit("Post about "), F.col("_topic"), F.lit(" "), F.array_join("_tags", "")).alias("text"),
+        F.concat_ws(" ", "_before", "_topic", "_after", F.array_join("_tags", " ")).alias("text"),
         F.array_join("_tags", "|").alias("hashtags"),
         "likes", "retweets", "is_bot", "follower_count",
     )
