@@ -10,7 +10,8 @@ equal strings always have sampled suffixes at the same distance:
 2. Stretches are named by their content. Of those with equal names, all but the
    first are repeats as a whole.
 3. What remains are first stretches that share their sample with another name, at
-   the borders of repeated passages. Their strings are named one by one.
+   the borders of repeated passages. They are cut into blocks of strings and
+   named again, and the borders of these string by string.
 
 Pieces that occur only once take part in nothing; a first pass finds them. Names
 are digests of 128 bits, so that nothing but equal bytes meets.
@@ -39,8 +40,12 @@ MATCH, GRAM = 100, 32
 #: Strings that are sampled at once; their places must fit into 24 bits.
 SEGMENT = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
+#: Strings of a block, in the order in which borders are named again.
+WIDTHS = (8, 1)
 
 KEY = ["doc_id", "text_key"]
+#: Runs of strings: the first, their number, the place of their sample, a core that all of them hold, and a name.
+RUNS = "doc_id long, text_key long, first long, n long, at long, core long, name binary"
 SPANS = "array<struct<first: long, n: long>>"
 
 
@@ -69,24 +74,25 @@ def stretches(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
         yield first + start, np.diff(first, append=len(sample)), place + start, hashes[place]
 
 
-def _name(content: bytes, sample: int = 0) -> bytes:
-    return hashlib.blake2b(content, digest_size=16, salt=sample.to_bytes(8, "little")).digest()
+def _name(content: bytes, distance: int, size: int = 16) -> bytes:
+    """A digest of content that begins at some distance before its sample."""
+    return hashlib.blake2b(content, digest_size=size, salt=distance.to_bytes(8, "little", signed=True)).digest()
 
 
-def _per_text(texts: DataFrame, rows: Callable[[bytes, dict], dict[str, list]], schema: str) -> DataFrame:
-    """The rows that a function of each text and its record makes, with the key of the text."""
-    names = [column.split()[0] for column in schema.split(", ")]
+def _runs(texts: DataFrame, rows: Callable[[bytes, dict], Iterator[tuple]]) -> DataFrame:
+    """The runs (first, n, at, core, name) that a function of each text and its record makes."""
+    names = ["first", "n", "at", "core", "name"]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for record in (row for part in range(0, batch.num_rows, 100) for row in batch.slice(part, 100).to_pylist()):
-                found = rows(record["text"].encode(), record)
-                n = len(found[names[-1]])
-                if n:
-                    key = {"doc_id": pa.array([record["doc_id"]] * n, pa.int64()), "text_key": [record["text_key"]] * n}
-                    yield pa.record_batch({name: (key | found)[name] for name in names})
+                found = list(rows(record["text"].encode(), record))
+                if found:
+                    key = {"doc_id": pa.array([record["doc_id"]] * len(found), pa.int64()),
+                           "text_key": [record["text_key"]] * len(found)}
+                    yield pa.record_batch(key | dict(zip(names, zip(*found))))
 
-    return texts.mapInArrow(convert, schema)
+    return texts.mapInArrow(convert, RUNS)
 
 
 def repeated_samples(texts: DataFrame) -> np.ndarray:
@@ -104,30 +110,46 @@ def repeated_samples(texts: DataFrame) -> np.ndarray:
 
 
 def named_stretches(texts: DataFrame) -> DataFrame:
-    """All stretches whose sample may occur elsewhere: key, first, n, sample and name."""
+    """All stretches whose sample may occur elsewhere; the sample is their core."""
     shared = texts.sparkSession.sparkContext.broadcast(repeated_samples(texts))
 
-    def rows(text: bytes, record: dict) -> dict[str, list]:
-        found = {"first": [], "n": [], "sample": [], "name": []}
-        for first, n, place, hashes in stretches(text):
-            may = known(shared.value, hashes >> np.uint64(1))
-            first, n, place = first[may].tolist(), n[may].tolist(), place[may].tolist()
-            found["first"] += first
-            found["n"] += n
-            found["sample"] += hashes[may].astype(np.int64).tolist()
-            found["name"] += [_name(text[a:a + m + MATCH - 1], at - a) for a, m, at in zip(first, n, place)]
-        return found
+    def rows(text: bytes, record: dict) -> Iterator[tuple]:
+        for found in stretches(text):
+            may = known(shared.value, found[3] >> np.uint64(1))
+            for first, n, at, core in zip(*[column[may].astype(np.int64).tolist() for column in found]):
+                yield first, n, at, core, _name(text[first:first + n + MATCH - 1], at - first)
 
-    return _per_text(texts, rows, "doc_id long, text_key long, first long, n long, sample long, name binary")
+    return _runs(texts, rows)
+
+
+def named_blocks(texts: DataFrame, width: int) -> DataFrame:
+    """The runs of each text (column ``runs``) in blocks of ``width`` strings, cut by their distance from the sample.
+
+    Equal strings have the same distance, so they lie in blocks with the same core.
+    """
+
+    def rows(text: bytes, record: dict) -> Iterator[tuple]:
+        for run in record["runs"]:
+            first, end, at = run["first"], run["first"] + run["n"], run["at"]
+            while first < end:
+                last = at - (at - first) // width * width
+                core = _name(text[last:last + MATCH - width + 1], at - last, 8)
+                after = min(end, last + 1)
+                yield (first, after - first, at, int.from_bytes(core, "little", signed=True),
+                       _name(text[first:after + MATCH - 1], at - first))
+                first = after
+
+    return _runs(texts, rows)
 
 
 def later_ones(places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first place of every name, and all places (key, first, n) that are not the first of theirs."""
+    """The first run of every name that shares its core with another, and all runs that aren't the first of theirs."""
     place = F.struct(*KEY, "first")
-    homes = stored(places.groupBy("name").agg(F.min(place).alias("home"), F.first("n").alias("n"),
-                                              F.first("sample").alias("sample"), F.count("*").alias("places")), "names")
+    homes = stored(places.groupBy("name").agg(F.min(place).alias("home"), *[F.first(c).alias(c) for c in ("n", "core")],
+                                              F.min_by("at", place).alias("at"), F.count("*").alias("places")), "names")
     again = places.join(homes.where("places > 1").select("name", "home"), "name").where(place != F.col("home"))
-    return homes.select("home.*", "n", "sample"), again.select(*KEY, "first", "n")
+    shared = homes.groupBy("core").agg(F.count("*").alias("names")).where("names > 1")
+    return homes.join(shared, "core", "left_semi").select("home.*", "n", "at"), again.select(*KEY, "first", "n")
 
 
 def gathered(spans: DataFrame) -> DataFrame:
@@ -150,28 +172,22 @@ def gathered(spans: DataFrame) -> DataFrame:
     return stored(per_text.mapInArrow(join, f"doc_id long, text_key long, spans {SPANS}"), "spans")
 
 
-def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """texts with their spans; texts are moved only if there are more spans than may be broadcast."""
-    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_ROWS
-    other = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans")
+def with_runs(texts: DataFrame, runs: DataFrame, column: str, how: str) -> DataFrame:
+    """texts with a column of their runs; texts are moved only if there are more runs than may be broadcast."""
+    few = (runs.agg(F.sum(F.size(column))).first()[0] or 0) <= 2 * BROADCAST_ROWS
+    other = runs.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), column)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     return texts.join(F.broadcast(other) if few else other, same, how).drop("_id", "_key")
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """doc_id, text_key and ``spans``: where strings of ``MATCH`` bytes start that also start earlier."""
-    firsts, again = later_ones(stored(named_stretches(texts), "stretches"))
-    shared = firsts.groupBy("sample").agg(F.count("*").alias("names")).where("names > 1")
-    borders = gathered(firsts.join(shared, "sample", "left_semi").select(*KEY, "first", "n"))
-
-    def rows(text: bytes, record: dict) -> dict[str, list]:
-        first = [at for span in record["spans"] for at in range(span["first"], span["first"] + span["n"])]
-        return {"first": first, "n": [1] * len(first), "sample": [0] * len(first),
-                "name": [_name(text[at:at + MATCH]) for at in first]}
-
-    single = _per_text(with_spans(texts, borders, "inner"), rows,
-                       "doc_id long, text_key long, first long, n long, sample long, name binary")
-    return gathered(again.unionByName(later_ones(stored(single, "border-strings"))[1]))
+    borders, repeats = later_ones(stored(named_stretches(texts), "stretches"))
+    for width in WIDTHS:
+        per_text = stored(borders.groupBy(*KEY).agg(F.collect_list(F.struct("first", "n", "at")).alias("runs")), "borders")
+        borders, more = later_ones(stored(named_blocks(with_runs(texts, per_text, "runs", "inner"), width), "blocks"))
+        repeats = repeats.unionByName(more)
+    return gathered(repeats)
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -197,7 +213,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                                        pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
                                       ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return with_spans(texts, repeated_strings(texts), "left").mapInArrow(
+    return with_runs(texts, repeated_strings(texts), "spans", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
