@@ -33,9 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zwatch.sources.tables import read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: Elements nested deeper than this count as standing side by side.
+MAX_DEPTH = 100
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup, up to their end tag.
@@ -69,6 +71,8 @@ WRAPPER = 5
 
 class Block(NamedTuple):
     path: tuple[str, ...]
+    #: A number for each element of the path, to tell equal paths apart.
+    places: tuple[int, ...]
     text: str
     #: Numbers of the marked parts around the outermost article, and of those inside it or without one.
     outside: tuple[int, ...]
@@ -82,6 +86,8 @@ class Element(NamedTuple):
     outside: tuple[int, ...] = ()
     marks: tuple[int, ...] = ()
     in_article: bool = False
+    path: tuple[str, ...] = ()
+    places: tuple[int, ...] = ()
 
 
 def page_blocks(page: str, comments: set[int]) -> Iterator[Block]:
@@ -89,20 +95,20 @@ def page_blocks(page: str, comments: set[int]) -> Iterator[Block]:
     stack: list[Element] = []
     n_marks = 0
     parts: list[str] = []
-    place, around = (), Element("")
-    at = 0
+    around = Element("")
+    # No tag ends after the last bracket.
+    at, last, n_elements = 0, page.rfind(">") + 1, 0
 
     def block():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        return [Block(place, text, *around[2:])] if text else []
+        return [Block(around.path, around.places, text, *around[2:5])] if text else []
 
     while at <= len(page):
-        token = TOKEN.search(page, at)
+        token = TOKEN.search(page, at, last)
         text = page[at:token.start() if token else len(page)]
         if text and not (stack and stack[-1].hidden):
             if not parts:
-                place = tuple(x.name for x in stack if x.name not in INLINE and x.name != "form")
                 around = stack[-1] if stack else Element("")
             parts.append(text)
         if not token:
@@ -122,16 +128,15 @@ def page_blocks(page: str, comments: set[int]) -> Iterator[Block]:
             at = end.end() if end else len(page)
         elif name and name not in VOID and not attributes.endswith("/"):
             ends = SIBLINGS.get(name, set() if name in INLINE else {"p"})
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, -1, -1) if ends else ():
                 if stack[i].name in ends:
                     del stack[i:]
                     break
                 if stack[i].name not in INLINE and stack[i].name != "p":
                     break
-            inside = {x.name for x in stack}
             names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
-            _, hidden, outside, marks, in_article = stack[-1] if stack else Element("")
-            hidden = hidden or name in ASIDE or name == "header" and not inside & {"article", "main"}
+            _, hidden, outside, marks, in_article, path, places = stack[-1] if stack else Element("")
+            hidden = hidden or name in ASIDE or name == "header" and not any(x.name in ("article", "main") for x in stack)
             marked = bool(MARKED.search(names))
             if name == "main" or name == "article" and not marked:
                 if not in_article:
@@ -141,12 +146,18 @@ def page_blocks(page: str, comments: set[int]) -> Iterator[Block]:
                 marks += (n_marks,)
                 if COMMENTS.search(names):
                     comments.add(n_marks)
-            stack.append(Element(name, hidden, outside, marks, in_article))
+            if name not in INLINE and name != "form":
+                n_elements += 1
+                path, places = (*path, name), (*places, n_elements)
+            if len(stack) == MAX_DEPTH:
+                stack.pop()
+                path, places = path[:-2] + path[-1:], places[:-2] + places[-1:]
+            stack.append(Element(name, hidden, outside, marks, in_article, path, places))
     yield from block()
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of every block that isn't marked as no content, in page order."""
+def text_blocks(page: str) -> list[Block]:
+    """Every block that isn't marked as no content, in page order."""
     comments: set[int] = set()
     blocks = list(page_blocks(page, comments))
     total = sum(len(b.text) for b in blocks)
@@ -173,7 +184,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     around = max(articles, key=articles.__getitem__, default=()) if held and not articles[()] else ()
     if 2 * articles[around] <= free():
         around = ()
-    return [(b.path, b.text) for b in blocks if wrappers.issuperset(b.marks)
+    return [b for b in blocks if wrappers.issuperset(b.marks)
             and (wrappers.issuperset(b.outside) or b.outside == around)]
 
 
@@ -183,27 +194,28 @@ def main_text(page: str) -> str:
     if not blocks:
         return ""
     paths = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    for path, _, text, *_ in blocks:
         for i, x in enumerate((1, len(text), len(PUNCTUATION.findall(text)))):
             paths[path][i] += x
-    ratios = np.array([(paths[p][1] / paths[p][0], (1 + paths[p][2]) / paths[p][0]) for p, _ in blocks])
+    ratios = np.array([(paths[p][1] / paths[p][0], (1 + paths[p][2]) / paths[p][0]) for p, *_ in blocks])
     weight = np.convolve(np.ones(len(blocks)), SMOOTHING, "full")[2:-2]
     smooth = [np.convolve(r, SMOOTHING, "full")[2:-2] / weight for r in ratios.T]
     fused = np.sqrt(smooth[0] * smooth[1])
     scores = defaultdict(list)
-    for (path, _), score in zip(blocks, fused):
+    for (path, *_), score in zip(blocks, fused):
         scores[path].append(score)
     least = THRESHOLD * (fused.mean() + fused.std())
     content = {path for path, values in scores.items() if math.fsum(values) / len(values) >= least}
-    holders = {path[:-1] for path in content if len(path) > 3}
-    direct = [i for i, (path, _) in enumerate(blocks) if path in content and len(path) <= 3]
+    # Elements that hold content; others with the same path may hold menus.
+    holders = {b.places[-2] for b in blocks if b.path in content and len(b.path) > 3}
+    direct = [i for i, (path, *_) in enumerate(blocks) if path in content and len(path) <= 3]
     first, last = (direct[0], direct[-1]) if direct else (0, -1)
-    if 2 * sum(len(blocks[i][1]) for i in direct) <= sum(len(text) for path, text in blocks if path in content):
+    if 2 * sum(len(blocks[i].text) for i in direct) <= sum(len(b.text) for b in blocks if b.path in content):
         first, last = 0, -1
-    while 0 < first <= last and HEADINGS.intersection(blocks[first - 1][0][-1:]):
+    while 0 < first <= last and HEADINGS.intersection(blocks[first - 1].path[-1:]):
         first -= 1
-    return "\n".join(text for i, (path, text) in enumerate(blocks) if path in content or first <= i <= last
-                     or any(path[:n] in holders for n in range(3, len(path))))
+    return "\n".join(b.text for i, b in enumerate(blocks) if b.path in content or first <= i <= last
+                     or not holders.isdisjoint(b.places[2:-1]))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ by one task, and each query keeps its best k over all blocks.
 
 Components become integers, floor(scale * x). Vectors that are null or hold
 null or non-finite components take no part; vectors are compared only with
-those of their own length. Ties go to the smaller id.
+those of their own length, and empty ones score 0. Ties go to the smaller id.
+Rows with equal ids and lengths count as one, the one whose vector sorts first.
 """
 
 from __future__ import annotations
@@ -43,6 +44,15 @@ def integer_vectors(table: DataFrame, scale: int = SCALE) -> DataFrame:
         F.size("embedding").alias("length"))
 
 
+def one_per_id(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows with the first vector of every id; equal ids always lie in one block."""
+    again = rows["vec_id"].duplicated(keep=False)
+    if not again.any():
+        return rows
+    first = rows[again].assign(order=rows["vector"][again].map(tuple)).sort_values("order").drop_duplicates("vec_id")
+    return pd.concat([rows[~again], first.drop(columns="order")])
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, its id and the ids and scores of its best k among the vectors, its own id excepted."""
@@ -57,7 +67,8 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     left = [remains(columns, start + DIMENSIONS_AT_ONCE) for start in starts]
     query_left = [remains(queries.T, start + DIMENSIONS_AT_ONCE) for start in starts]
     for q, (query_id, query) in enumerate(zip(query_ids, queries)):
-        alive, scores = np.flatnonzero(ids != query_id), 0
+        alive = np.flatnonzero(ids != query_id)
+        scores = np.zeros(len(alive), kind)
         for block, start in enumerate(starts):
             part = columns[start:start + DIMENSIONS_AT_ONCE]
             part = part[:, alive] if len(alive) < len(ids) / 2 else (part, alive)
@@ -90,6 +101,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(candidates) and len(queries):
+            candidates, queries = one_per_id(candidates), one_per_id(queries)
             rows = [np.stack(side["vector"].to_numpy()) for side in (candidates, queries)]
             for query_id, ids, scores in search_block(candidates["vec_id"].to_numpy(), rows[0],
                                                       queries["vec_id"].to_numpy(), rows[1], k):
