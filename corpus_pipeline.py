@@ -7,7 +7,7 @@ the last return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.llm.linededup import dedup_lines
@@ -23,15 +23,26 @@ from zwatch.sources.tables import read_table
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``row``, all other columns, so that none clashes with those that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of docs from packed rows, with the given ones changed."""
+    own = {c: F.col("text") if c == "text" else F.col("row").getField(c) for c in docs.columns} | changed
+    return rows.select(*[own[c].alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity grammar doesn't reject; it learns from the folder's labels."""
-    return remove_toxic(docs, read_table(spark, folder, "labels"))
+    return unpacked(remove_toxic(packed(docs), read_table(spark, folder, "labels")), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the long lines that later documents repeat; n_chars follows the text."""
-    cleaned = dedup_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return unpacked(dedup_lines(packed(docs)), docs, n_chars=length)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     repeated. Texts without words are like no other, but repeated rows of them
     are one document.
     """
-    rows = stored(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered-rows")
+    rows = stored(packed(docs).withColumn("row_no", F.monotonically_increasing_id()), "numbered-rows")
     near = near_duplicates(rows.select(F.col("row_no").alias("doc_id"), "text"), SHINGLE_WORDS, MIN_PERCENT)
     groups = near.select(F.col("doc_id").alias("row_no"), "component_id", "n_shingles")
     blank_id = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
@@ -49,7 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     kept = stored(groups.join(rows.select("row_no", "doc_id"), "row_no")
                   .groupBy(blank_id.alias("blank_id"), F.when(blank_id.isNull(), F.col("component_id")).alias("component"))
                   .agg(smallest["row_no"].alias("row_no")).select("row_no"), "kept-rows")
-    return rows.join(broadcast_if_small(kept), "row_no", "left_semi").select(docs.columns)
+    return rows.join(broadcast_if_small(kept), "row_no", "left_semi").transform(unpacked, docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
