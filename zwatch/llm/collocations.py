@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ TOP = 2000
 COVERED_PERCENT = 80
 
 CHUNK_BYTES = 8 << 20
+BATCH_ROWS = 20_000
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BREAKS = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
@@ -189,12 +191,17 @@ def count_phrases(texts: DataFrame, lengths: Sequence[int], part: int = 1, frequ
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, tuple[Vocabulary, PhraseTrie]] = {}
 
-        def rows(lang: str, run: list[tuple[tuple, int]]) -> pa.RecordBatch:
-            words = tries[lang][0].words
-            phrases = [b" ".join([words[i] for i in sequence]).decode() for sequence, _ in run]
-            return pa.record_batch([pa.array([lang] * len(run)), pa.array([len(s) for s, _ in run], pa.int32()),
-                                    pa.array(phrases, pa.string()), pa.array([n for _, n in run], pa.int64())],
-                                   ["lang", "words", "phrase", "count"])
+        def rows(lang: str, runs: Iterable[list[tuple[tuple, int]]]) -> Iterator[pa.RecordBatch]:
+            """The runs as rows, many of the mostly short runs in one batch."""
+            words, held = tries[lang][0].words, []
+            for run in chain(runs, [None]):
+                if held and (run is None or len(held) >= BATCH_ROWS):
+                    phrases = [b" ".join([words[i] for i in sequence]).decode() for sequence, _ in held]
+                    yield pa.record_batch([pa.array([lang] * len(held)), pa.array([len(s) for s, _ in held], pa.int32()),
+                                           pa.array(phrases, pa.string()), pa.array([n for _, n in held], pa.int64())],
+                                          ["lang", "words", "phrase", "count"])
+                    held = []
+                held += run or ()
 
         for batch in batches:
             by_lang: dict[str, list[str]] = {}
@@ -204,11 +211,9 @@ def count_phrases(texts: DataFrame, lengths: Sequence[int], part: int = 1, frequ
                 vocabulary, trie = tries.setdefault(lang, (Vocabulary(lang), PhraseTrie()))
                 for chunk in chunks(group):
                     for found, counts in sequences(chunk, vocabulary, lengths, part, shared.value):
-                        for run in trie.add(found, counts):
-                            yield rows(lang, run)
+                        yield from rows(lang, trie.add(found, counts))
         for lang, (_, trie) in tries.items():
-            for run in trie.spill():
-                yield rows(lang, run)
+            yield from rows(lang, trie.spill())
 
     # Runs meet by the first two words, since many phrases may begin with the same one.
     prefix = F.substring_index("phrase", " ", 2)
