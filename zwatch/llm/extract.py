@@ -106,7 +106,7 @@ def page_blocks(page: str, comments: set[int]) -> Iterator[Block]:
 
     while at <= len(page):
         token = TOKEN.search(page, at, last)
-        text = page[at:token.start() if token else len(page)]
+        text = page[at:token.start()] if token else page[at:].partition("<!--")[0]
         if text and not (stack and stack[-1].hidden):
             if not parts:
                 around = stack[-1] if stack else Element("")
@@ -114,6 +114,8 @@ def page_blocks(page: str, comments: set[int]) -> Iterator[Block]:
         if not token:
             break
         at, (closing, name, attributes) = token.end(), token.groups()
+        if at == last and token[0].startswith("<!--") and not token[0].endswith("-->"):
+            at = len(page)
         name = (name or "").lower()
         if name in ("br", "td", "th"):
             parts.append(" ")
