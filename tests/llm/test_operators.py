@@ -1,8 +1,11 @@
 """Each operator against a plain version of itself, on small rows that are made up for the test."""
 
 import base64
+import gzip
 import hashlib
+import io
 import math
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,7 +53,7 @@ def test_line_dedup_equals_plain_counting(docs):
 def test_line_index_forgets_deleted_documents(docs):
     lines = linededup.document_lines(docs)
     late = lines.filter("doc_id > 12")
-    index = linededup.update_index(None, lines.filter("doc_id <= 12"))
+    index = linededup.create_index(lines.filter("doc_id <= 12"))
     assert linededup.shared_lines(lines, index).count() == 0
     index = linededup.update_index(index, late)
     assert linededup.shared_lines(lines, index).select("doc_id").distinct().count() == 6
@@ -68,6 +71,44 @@ def test_cuckoo_filter_grows_and_removes():
     assert cuckoo.contains(keys[1000:2000]).all() and cuckoo.contains(keys[:1000]).mean() < 0.01
 
 
+def test_cuckoo_filter_finds_all_that_remain():
+    """Many keys have equal fingerprints here; removing some must not hide the others."""
+    keys = np.random.default_rng(6).integers(0, 1 << 63, (60_000, 2)).astype(np.uint64)
+    cuckoo = linededup.CuckooFilter()
+    for first in range(0, 60_000, 20_000):
+        cuckoo.insert(keys[first:first + 20_000])
+    cuckoo.remove(keys[:30_000])
+    assert len(cuckoo.tables) > 1 and cuckoo.contains(keys[30_000:]).all()
+
+
+def test_line_index_equals_a_new_one_after_many_updates(spark, monkeypatch):
+    """With filters that fill up and tables that are merged on the way."""
+    monkeypatch.setattr(linededup, "MERGE_BATCHES", 3)
+    monkeypatch.setattr(linededup, "MAX_TABLES", 1)
+    shared = [f"{LONG} Number {i}." for i in range(3000)]
+    text = lambda i: "\n".join(shared[i % 3::3] if i < 20 else shared[:1000])
+    docs = spark.createDataFrame([(i, text(i)) for i in range(30)], "doc_id long, text string")
+    lines = linededup.document_lines(docs)
+    index = linededup.create_index(lines.filter("doc_id < 12"))
+    for condition, change in (("doc_id between 12 and 24", 1), ("doc_id < 9", -1), ("doc_id > 24", 1)):
+        index = linededup.update_index(index, lines.filter(condition), change)
+    rest = lines.filter("doc_id >= 9")
+    anew = linededup.create_index(rest)
+    table = lambda df: sorted(map(tuple, df.select("key", "n_docs", "keeper").collect()))
+    assert table(linededup.line_counts(index)) == table(linededup.line_counts(anew))
+    drops = lambda held: sorted(map(tuple, linededup.shared_lines(rest, held).distinct().collect()))
+    assert drops(index) == drops(anew) != []
+
+
+def test_texts_of_many_dropped_lines_take_linear_time(spark):
+    text = "\n".join(f"{LONG} Number {i}." for i in range(100_000))
+    docs = spark.createDataFrame([(i, f"own {i}\n{text}\nend") for i in range(5)], "doc_id long, text string")
+    start = time.monotonic()
+    got = {r.doc_id: (r.n_dropped, r.text) for r in linededup.dedup_lines(docs).collect()}
+    assert got == {i: (100_000, f"own {i}\nend") if i < 4 else (0, f"own 4\n{text}\nend") for i in range(5)}
+    assert time.monotonic() - start < 60
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     sets = {}
     for i, text in texts_of(docs).items():
@@ -176,6 +217,12 @@ def test_archives_round_trip(spark):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert (row.payload_bytes, row.payload_digest, row.refers_to) == (len(payload), digest, first[page_id])
         assert row.payload == (payload if first[page_id] is None else None)
+    records = {}
+    for file in spark.read.format("binaryFile").load(path).collect():
+        for fields, _ in warc.parse_records(gzip.open(io.BytesIO(file.content))):
+            records[int(fields["X-Page-ID"])] = fields
+    assert records[3]["WARC-Refers-To"] == records[1]["WARC-Record-ID"]
+    assert records[3]["WARC-Refers-To-Target-URI"] == "http://a/1" and "WARC-Refers-To-Target-URI" not in records[5]
 
 
 def test_extraction_leaves_out_what_is_no_article():
