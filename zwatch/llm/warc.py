@@ -1,9 +1,11 @@
 """Write pages as web archives that store each payload once, and read them back.
 
-Only headers cross the shuffle: payload digests are counted, and each repeated
-digest names the record with the smallest page id as the original response.
-Every other record with that payload becomes a revisit record, which refers to
-the response and has no payload. All records get fresh headers.
+Payload digests are counted from headers alone, and each repeated digest names
+the record with the smallest page id as the original response. Every other
+record with that payload becomes a revisit record, which refers to the response
+by its record id, address and date, and has no payload. All records get fresh
+headers. The pages themselves stay where they are while at most
+``BROADCAST_ROWS`` payloads repeat; with more, they are shuffled once by digest.
 
 Archives hold one gzip member per record, as web archive readers expect. They
 are written by Spark's text writer, so they can go to any store Spark writes to
@@ -11,7 +13,7 @@ and appear only when their task commits.
 
 Null payloads count as empty. A page without an id is a revisit if any page
 with an id has its payload, else a response; of rows that repeat the smallest
-id, all are responses.
+id, all are responses. Rows that are equal in id and address share a record id.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zwatch.sources.staging import shared_folder, stored
+from zwatch.sources.staging import broadcast_if_small, shared_folder, stored
 from zwatch.sources.tables import read_table
 
 #: Records per archive file are chosen so that a file holds about so many payload bytes.
@@ -49,28 +51,44 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def resolve_revisits(pages: DataFrame) -> DataFrame:
-    """pages (page_id, url, payload) with payload_digest, and refers_to where an earlier record has the payload."""
+    """pages (page_id, url, payload) with payload_digest and original.
+
+    ``original`` holds page_id and url of the earlier record that has the
+    payload; it is null for responses.
+    """
     hashed = pages.withColumn("payload_digest", base32_sha1(F.col("payload")))
-    originals = stored(hashed.groupBy("payload_digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
-                       .filter("n > 1").drop("n"), "repeated-payloads")
-    earlier = F.coalesce(F.col("page_id") != F.col("original"), F.col("original").isNotNull())
-    return (hashed.join(originals, "payload_digest", "left")
-            .withColumn("refers_to", F.when(earlier, F.col("original"))).drop("original"))
+    smallest = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
+    originals = stored(hashed.groupBy("payload_digest").agg(smallest.alias("first"), F.count("*").alias("n"))
+                       .filter("n > 1 and first is not null").drop("n"), "repeated-payloads")
+    is_first = F.col("page_id").eqNullSafe(F.col("first.page_id"))
+    return (hashed.join(broadcast_if_small(originals), "payload_digest", "left")
+            .withColumn("original", F.when(~is_first, F.col("first"))).drop("first"))
 
 
 def record_id(page_id: int | None, url: str | None) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url}').urn}>"
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+def target_uri(url: str | None) -> str | None:
+    return None if url is None else "".join(url.split())
+
+
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None,
                  date: str) -> bytes:
     """One archive record. X-Page-ID, X-Refers-To-Page-ID and X-Payload-Length carry what readers need."""
-    block = HTTP_HEAD + (payload if refers_to is None else b"")
+    block = HTTP_HEAD + (payload if original is None else b"")
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": record_id(page_id, url),
-        "WARC-Date": date, "WARC-Target-URI": None if url is None else "".join(url.split()),
-        "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Profile": None if refers_to is None else REVISIT_PROFILE,
-        "X-Refers-To-Page-ID": refers_to, "X-Page-ID": page_id, "X-Payload-Length": len(payload),
+        "WARC-Type": "response" if original is None else "revisit", "WARC-Record-ID": record_id(page_id, url),
+        "WARC-Date": date, "WARC-Target-URI": target_uri(url), "WARC-Payload-Digest": f"sha1:{digest}",
+    }
+    if original is not None:
+        fields |= {
+            "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original["page_id"], original["url"]),
+            "WARC-Refers-To-Target-URI": target_uri(original["url"]), "WARC-Refers-To-Date": date,
+            "X-Refers-To-Page-ID": original["page_id"],
+        }
+    fields |= {
+        "X-Page-ID": page_id, "X-Payload-Length": len(payload),
         "Content-Type": "application/http; msgtype=response", "Content-Length": len(block),
     }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
@@ -83,7 +101,7 @@ def write_archives(pages: DataFrame, path: str, date: str = DATE) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = []
-            for row in zip(*(batch[name] for name in ("page_id", "url", "payload", "payload_digest", "refers_to"))):
+            for row in zip(*(batch[name] for name in ("page_id", "url", "payload", "payload_digest", "original"))):
                 member = gzip.compress(record_bytes(*(x.as_py() for x in row), date), 6, mtime=0)
                 # The writer ends each row with a zero byte, which is the last byte of every
                 # member of less than 16 MiB; an empty member gives longer ones that ending.
@@ -91,7 +109,7 @@ def write_archives(pages: DataFrame, path: str, date: str = DATE) -> None:
             yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
 
     mean = pages.agg(F.avg(F.length("payload"))).first()[0] or 0
-    (pages.select("page_id", "url", "payload", "payload_digest", "refers_to").mapInArrow(run, "member binary")
+    (pages.select("page_id", "url", "payload", "payload_digest", "original").mapInArrow(run, "member binary")
      .select(F.col("member").cast("string").alias("value"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES // (mean + 1024)))).text(path))
 
