@@ -3,9 +3,13 @@
 Word sequences are counted in tries whose leaves are hash tables: each task
 holds one trie over the words of its texts, hands over its largest subtrees as
 sorted runs when it grows too large, and Spark adds up the runs by prefix.
-Counting goes by length, and a sequence is only counted where all its parts are
-frequent. The frequent parts are known to the tasks from a bitmap of fixed size,
-which may let others pass but misses none, so the counts are exact.
+
+Most sequences occur once or twice, so the tries count only those that may be
+frequent. To find these, every sequence becomes a 63-bit number, first the pairs
+of frequent words, then longer sequences of frequent pairs, and the numbers are
+counted. Tasks know the frequent ones from a bitmap of fixed size. Equal numbers
+of different sequences and the bitmap may let others pass but miss none, and the
+tries count exactly.
 
 Texts are split at ``.,;:!?`` and line ends into pieces, and those at spaces and
 tabs into words, with A-Z as a-z. NULL and empty texts have no words, rows without
@@ -161,30 +165,62 @@ def chunks(texts: Iterable[str]) -> Iterator[bytes]:
             size += len(text)
 
 
-def sequences(text: bytes, vocabulary: Vocabulary, lengths: Sequence[int], part: int,
-              frequent: np.ndarray | None) -> Iterator[tuple[list[tuple], list[int]]]:
-    """For each length, the word sequences of a chunk that have frequent parts only, with their counts."""
-    tokens = text.replace(b"\n", b" \n ").split(b" ")
-    words = np.fromiter(map(vocabulary.__getitem__, tokens), np.int64, len(tokens))
+def tokens(text: bytes, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a chunk and the ends of its pieces, as the task's numbers and as shared codes."""
+    found = text.replace(b"\n", b" \n ").split(b" ")
+    words = np.fromiter(map(vocabulary.__getitem__, found), np.int64, len(found))
     words = words[words != Vocabulary.EMPTY]
-    fits = words != Vocabulary.END
+    return words, vocabulary.codes[words]
+
+
+def starts(words: np.ndarray, codes: np.ndarray, length: int, part: int, frequent: np.ndarray | None) -> np.ndarray:
+    """Where sequences of ``length`` words begin that lie in one piece and have only frequent parts of ``part`` words."""
+    n = len(words) - length + 1
+    if n <= 0:
+        return np.empty(0, np.int64)
+    inside = words != Vocabulary.END
+    fits = np.logical_and.reduce([inside[i:i + n + length - part] for i in range(part)])
     if frequent is not None:
-        codes, n = vocabulary.codes[words], len(words) - part + 1
-        numbers = phrase_numbers([codes[i:i + max(n, 0)] for i in range(part)])
-        fits = np.logical_and.reduce([fits[i:i + max(n, 0)] for i in range(part)]) & known(frequent, numbers)
-    for length in lengths:
-        n = len(fits) - (length - part)
-        if n > 0:
-            at = np.flatnonzero(np.logical_and.reduce([fits[i:i + n] for i in range(length - part + 1)]))
-            if len(at):
-                yield distinct([words[at + i] for i in range(length)])
-
-
-def count_phrases(texts: DataFrame, lengths: Sequence[int], part: int = 1, frequent: np.ndarray | None = None) -> DataFrame:
+        at = np.flatnonzero(fits)
+        fits[at] = known(frequent, phrase_numbers([codes[at + i] for i in range(part)]))
+    return np.flatnonzero(np.logical_and.reduce([fits[i:i + n] for i in range(length - part + 1)]))
+
+
+def by_language(batch: pa.RecordBatch) -> dict[str, list[str]]:
+    groups: dict[str, list[str]] = {}
+    for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+        groups.setdefault(lang, []).append(text)
+    return groups
+
+
+def frequent_numbers(texts: DataFrame, lengths: Sequence[int], part: int, frequent: np.ndarray, least: int) -> DataFrame:
+    """The numbers of all sequences of these lengths that occur at least so often, and perhaps of a few others.
+
+    ``frequent`` is a bitmap of the frequent sequences of ``part`` words.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabularies: dict[str, Vocabulary] = {}
+        for batch in batches:
+            for lang, group in by_language(batch).items():
+                vocabulary = vocabularies.setdefault(lang, Vocabulary(lang))
+                for chunk in chunks(group):
+                    words, codes = tokens(chunk, vocabulary)
+                    for length in lengths:
+                        at = starts(words, codes, length, part, shared.value)
+                        numbers, counts = np.unique(phrase_numbers([codes[at + i] for i in range(length)]),
+                                                    return_counts=True)
+                        yield pa.record_batch([numbers.astype(np.int64), counts.astype(np.int64)], ["number", "count"])
+
+    return (texts.mapInArrow(count, "number long, count long").groupBy("number").agg(F.sum("count").alias("count"))
+            .where(F.col("count") >= least).select("number"))
+
+
+def count_phrases(texts: DataFrame, lengths: Sequence[int], frequent: np.ndarray | None = None) -> DataFrame:
     """Exact counts of the word sequences of the given lengths: lang, words, phrase and count.
 
-    With ``frequent``, a bitmap of sequences of ``part`` words, only sequences
-    made of such parts are sure to be there.
+    With ``frequent``, a bitmap of sequences, only those in it are sure to be there.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
@@ -204,14 +240,14 @@ def count_phrases(texts: DataFrame, lengths: Sequence[int], part: int = 1, frequ
                 held += run or ()
 
         for batch in batches:
-            by_lang: dict[str, list[str]] = {}
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                by_lang.setdefault(lang, []).append(text)
-            for lang, group in by_lang.items():
+            for lang, group in by_language(batch).items():
                 vocabulary, trie = tries.setdefault(lang, (Vocabulary(lang), PhraseTrie()))
                 for chunk in chunks(group):
-                    for found, counts in sequences(chunk, vocabulary, lengths, part, shared.value):
-                        yield from rows(lang, trie.add(found, counts))
+                    words, codes = tokens(chunk, vocabulary)
+                    for length in lengths:
+                        at = starts(words, codes, length, length, shared.value)
+                        if len(at):
+                            yield from rows(lang, trie.add(*distinct([words[at + i] for i in range(length)])))
         for lang, (_, trie) in tries.items():
             yield from rows(lang, trie.spill())
 
@@ -268,9 +304,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
     words = stored(count_phrases(texts, [1]), "word-counts")
     frequent = words.where(F.col("count") >= min_count)
-    pairs = stored(count_phrases(texts, [2], 1, bitmap(numbers_of(frequent))).where(F.col("count") >= min_count), "pair-counts")
-    longer = count_phrases(texts, range(3, MAX_WORDS + 1), 2, bitmap(numbers_of(pairs))).where(F.col("count") >= min_count)
-    candidates = stored(pairs.unionByName(longer), "phrase-counts")
+    pairs = stored(frequent_numbers(texts, [2], 1, bitmap(numbers_of(frequent)), min_count), "pair-numbers")
+    longer = frequent_numbers(texts, range(3, MAX_WORDS + 1), 2, bitmap(pairs), min_count)
+    counted = count_phrases(texts, range(2, MAX_WORDS + 1), bitmap(pairs.unionByName(longer)))
+    candidates = stored(counted.where(F.col("count") >= min_count), "phrase-counts")
     around = covered(candidates)
     free = (candidates.join(around, ["lang", "phrase"], "left")
             .where(F.col("around").isNull() | (F.col("around").cast("decimal(19, 0)") * 100
