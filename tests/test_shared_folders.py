@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from zwatch.plans import alertreview, jobs
+from zwatch.plans import alertreview, crossdomain, jobs
 
 START = datetime(2026, 3, 1)
 
@@ -43,6 +43,7 @@ def small_tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("run", [
     alertreview.run_alert_incidents,
     jobs.run_alert_job_entry,
+    crossdomain.run_baseline_save,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
