@@ -44,6 +44,7 @@ def small_tables(spark, tmp_path_factory):
     alertreview.run_alert_incidents,
     jobs.run_alert_job_entry,
     crossdomain.run_baseline_save,
+    crossdomain.run_alert_store_merge,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
