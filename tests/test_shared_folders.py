@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from zwatch.plans import alertreview, crossdomain, jobs
+from zwatch.plans import alertreview, crossdomain, jobs, trades
 
 START = datetime(2026, 3, 1)
 
@@ -47,6 +47,7 @@ def small_tables(spark, tmp_path_factory):
     crossdomain.run_alert_store_merge,
     crossdomain.run_alerts_catalog_write,
     jobs.run_domain_dashboard_job,
+    trades.run_flash_crashes,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
