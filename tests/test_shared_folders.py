@@ -49,6 +49,7 @@ def small_tables(spark, tmp_path_factory):
     jobs.run_domain_dashboard_job,
     trades.run_flash_crashes,
     jobs.run_iot_alert_job,
+    jobs.run_iot_guarded_alert_job,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
