@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from zwatch.plans import alertreview, crossdomain, jobs, trades
+from zwatch.plans import alertreview, crossdomain, jobs, nightly, trades
 
 START = datetime(2026, 3, 1)
 
@@ -50,6 +50,7 @@ def small_tables(spark, tmp_path_factory):
     trades.run_flash_crashes,
     jobs.run_iot_alert_job,
     jobs.run_iot_guarded_alert_job,
+    nightly.run_nightly_alerts,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
