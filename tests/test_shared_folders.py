@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from zwatch.plans import alertreview, crossdomain, jobs, nightly, trades
+from zwatch.plans import alertreview, crossdomain, iot, jobs, nightly, trades
 
 START = datetime(2026, 3, 1)
 
@@ -51,6 +51,7 @@ def small_tables(spark, tmp_path_factory):
     jobs.run_iot_alert_job,
     jobs.run_iot_guarded_alert_job,
     nightly.run_nightly_alerts,
+    iot.run_iot_score_saved_baseline,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
