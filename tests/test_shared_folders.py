@@ -52,6 +52,7 @@ def small_tables(spark, tmp_path_factory):
     jobs.run_iot_guarded_alert_job,
     nightly.run_nightly_alerts,
     iot.run_iot_score_saved_baseline,
+    jobs.run_iot_sensor_alert_job,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
