@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from zwatch.plans import alertreview, crossdomain, iot, jobs, nightly, trades
+from zwatch.streaming import replay
 
 START = datetime(2026, 3, 1)
 
@@ -53,6 +54,7 @@ def small_tables(spark, tmp_path_factory):
     nightly.run_nightly_alerts,
     iot.run_iot_score_saved_baseline,
     jobs.run_iot_sensor_alert_job,
+    replay.run_iot_stream_alerts,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
