@@ -61,6 +61,7 @@ def small_tables(spark, tmp_path_factory):
     jobs.run_order_alert_job,
     replay.run_order_stream_alerts,
     replay.run_post_stream_alerts,
+    jobs.run_post_trend_job,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
