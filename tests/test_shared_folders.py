@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from zwatch.plans import alertreview, crossdomain, iot, jobs, nightly, trades
+from zwatch.plans import alertreview, crossdomain, iot, jobs, nightly, orderstate, trades
 from zwatch.streaming import replay
 
 START = datetime(2026, 3, 1)
@@ -62,6 +62,7 @@ def small_tables(spark, tmp_path_factory):
     replay.run_order_stream_alerts,
     replay.run_post_stream_alerts,
     jobs.run_post_trend_job,
+    orderstate.run_order_history,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
