@@ -63,6 +63,7 @@ def small_tables(spark, tmp_path_factory):
     replay.run_post_stream_alerts,
     jobs.run_post_trend_job,
     orderstate.run_order_history,
+    replay.run_readings_stream_dedup,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
