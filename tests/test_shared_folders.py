@@ -64,6 +64,7 @@ def small_tables(spark, tmp_path_factory):
     jobs.run_post_trend_job,
     orderstate.run_order_history,
     replay.run_readings_stream_dedup,
+    replay.run_sensor_alert_windows_stream,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
