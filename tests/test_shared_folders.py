@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from zwatch.plans import alertreview, crossdomain, iot, jobs, nightly, orderstate, trades
+from zwatch.plans import alertreview, crossdomain, iot, jobs, nightly, orderstate, robust, trades
 from zwatch.streaming import replay
 
 START = datetime(2026, 3, 1)
@@ -65,6 +65,7 @@ def small_tables(spark, tmp_path_factory):
     orderstate.run_order_history,
     replay.run_readings_stream_dedup,
     replay.run_sensor_alert_windows_stream,
+    robust.run_robust_baseline,
 ])
 def test_jobs_write_to_a_shared_local_warehouse(spark, small_tables, monkeypatch, run):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
