@@ -1,8 +1,12 @@
 """Removed passages against a search for every string, on texts that are made up for the test."""
 
+import os
+from urllib.parse import urlsplit
+
 import numpy as np
 
 from zwatch.llm import repeats
+from zwatch.sources.staging import shared_folder
 
 
 def prose(seed, n):
@@ -43,3 +47,11 @@ def test_documents_without_an_id_come_first(spark):
     docs = spark.createDataFrame([(1, text), (None, text), (None, None)], "doc_id long, text string")
     assert {(r.doc_id, r.n_removed) for r in repeats.cut_repeats(docs).collect()} == {(1, len(text.encode())), (None, 0)}
     assert repeats.cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_only_what_is_found_stays_on_disk(spark):
+    shared = os.path.dirname(urlsplit(shared_folder(spark, "any")).path)
+    before = set(os.listdir(shared))
+    docs = spark.createDataFrame([(1, prose(6, 400)), (2, prose(6, 300) + prose(7, 90))], "doc_id long, text string")
+    assert repeats.cut_repeats(docs).where("n_removed > 0").count() == 1
+    assert {name.split("-")[0] for name in set(os.listdir(shared)) - before} == {"repeats", "borders", "spans"}

@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zwatch.llm.bitmaps import bitmap, known
-from zwatch.sources.staging import BROADCAST_ROWS, stored
+from zwatch.operators.combine import union_all
+from zwatch.sources.staging import BROADCAST_ROWS, passing_tables, stored
 from zwatch.sources.tables import read_table
 
 MATCH, GRAM = 100, 32
@@ -44,8 +45,9 @@ _PLACE = np.uint64((1 << 24) - 1)
 WIDTHS = (8, 1)
 
 KEY = ["doc_id", "text_key"]
-#: Runs of strings: the first, their number, the place of their sample, a core that all of them hold, and a name.
-RUNS = "doc_id long, text_key long, first long, n long, at long, core long, name binary"
+#: Runs of strings: the first, their number, how far after the first their sample starts, a core that all of them
+#: hold, and a name.
+RUNS = "doc_id long, text_key long, first long, n long, ahead long, core long, name binary"
 SPANS = "array<struct<first: long, n: long>>"
 
 
@@ -80,8 +82,8 @@ def _name(content: bytes, distance: int, size: int = 16) -> bytes:
 
 
 def _runs(texts: DataFrame, rows: Callable[[bytes, dict], Iterator[tuple]]) -> DataFrame:
-    """The runs (first, n, at, core, name) that a function of each text and its record makes."""
-    names = ["first", "n", "at", "core", "name"]
+    """The runs (first, n, ahead, core, name) that a function of each text and its record makes."""
+    names = ["first", "n", "ahead", "core", "name"]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +119,7 @@ def named_stretches(texts: DataFrame) -> DataFrame:
         for found in stretches(text):
             may = known(shared.value, found[3] >> np.uint64(1))
             for first, n, at, core in zip(*[column[may].astype(np.int64).tolist() for column in found]):
-                yield first, n, at, core, _name(text[first:first + n + MATCH - 1], at - first)
+                yield first, n, at - first, core, _name(text[first:first + n + MATCH - 1], at - first)
 
     return _runs(texts, rows)
 
@@ -130,26 +132,26 @@ def named_blocks(texts: DataFrame, width: int) -> DataFrame:
 
     def rows(text: bytes, record: dict) -> Iterator[tuple]:
         for run in record["runs"]:
-            first, end, at = run["first"], run["first"] + run["n"], run["at"]
+            first, end, at = run["first"], run["first"] + run["n"], run["first"] + run["ahead"]
             while first < end:
                 last = at - (at - first) // width * width
                 core = _name(text[last:last + MATCH - width + 1], at - last, 8)
                 after = min(end, last + 1)
-                yield (first, after - first, at, int.from_bytes(core, "little", signed=True),
+                yield (first, after - first, at - first, int.from_bytes(core, "little", signed=True),
                        _name(text[first:after + MATCH - 1], at - first))
                 first = after
 
     return _runs(texts, rows)
 
 
-def later_ones(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+def later_ones(places: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The first run of every name that shares its core with another, and all runs that aren't the first of theirs."""
     place = F.struct(*KEY, "first")
-    homes = stored(places.groupBy("name").agg(F.min(place).alias("home"), *[F.first(c).alias(c) for c in ("n", "core")],
-                                              F.min_by("at", place).alias("at"), F.count("*").alias("places")), "names")
+    homes = keep(places.groupBy("name").agg(F.min(place).alias("home"), *[F.first(c).alias(c) for c in ("n", "core")],
+                                            F.min_by("ahead", place).alias("ahead"), F.count("*").alias("places")), "names")
     again = places.join(homes.where("places > 1").select("name", "home"), "name").where(place != F.col("home"))
     shared = homes.groupBy("core").agg(F.count("*").alias("names")).where("names > 1")
-    return homes.join(shared, "core", "left_semi").select("home.*", "n", "at"), again.select(*KEY, "first", "n")
+    return homes.join(shared, "core", "left_semi").select("home.*", "n", "ahead"), again.select(*KEY, "first", "n")
 
 
 def gathered(spans: DataFrame) -> DataFrame:
@@ -181,13 +183,19 @@ def with_runs(texts: DataFrame, runs: DataFrame, column: str, how: str) -> DataF
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
-    """doc_id, text_key and ``spans``: where strings of ``MATCH`` bytes start that also start earlier."""
-    borders, repeats = later_ones(stored(named_stretches(texts), "stretches"))
-    for width in WIDTHS:
-        per_text = stored(borders.groupBy(*KEY).agg(F.collect_list(F.struct("first", "n", "at")).alias("runs")), "borders")
-        borders, more = later_ones(stored(named_blocks(with_runs(texts, per_text, "runs", "inner"), width), "blocks"))
-        repeats = repeats.unionByName(more)
-    return gathered(repeats)
+    """doc_id, text_key and ``spans``: where strings of ``MATCH`` bytes start that also start earlier.
+
+    Runs and their names take more room than the texts, so those of one round are removed before the next.
+    """
+    runs, repeats = named_stretches(texts), []
+    for width in (*WIDTHS, None):
+        with passing_tables(texts.sparkSession, "runs") as keep:
+            borders, more = later_ones(keep(runs, "places"), keep)
+            repeats.append(stored(more, "repeats"))
+            if width:
+                per_text = borders.groupBy(*KEY).agg(F.collect_list(F.struct("first", "n", "ahead")).alias("runs"))
+                runs = named_blocks(with_runs(texts, stored(per_text, "borders"), "runs", "inner"), width)
+    return gathered(union_all(repeats))
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are removed at the end of the block.
+
+    Whatever is made from them must be stored before.
+    """
+    folder = shared_folder(spark, name)
+
+    def keep(df: DataFrame, table: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{table}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{table}")
+
+    try:
+        yield keep
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """df, marked for broadcast if a count shows that it is small; any other join still works."""
     return F.broadcast(df) if df.count() <= max_rows else df
