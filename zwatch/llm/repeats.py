@@ -82,17 +82,15 @@ def _name(content: bytes, distance: int, size: int = 16) -> bytes:
 
 
 def _runs(texts: DataFrame, rows: Callable[[bytes, dict], Iterator[tuple]]) -> DataFrame:
-    """The runs (first, n, ahead, core, name) that a function of each text and its record makes."""
+    """The runs that a function of each text and its record makes, as columns first, n, ahead, core and name."""
     names = ["first", "n", "ahead", "core", "name"]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for record in (row for part in range(0, batch.num_rows, 100) for row in batch.slice(part, 100).to_pylist()):
-                found = list(rows(record["text"].encode(), record))
-                if found:
-                    key = {"doc_id": pa.array([record["doc_id"]] * len(found), pa.int64()),
-                           "text_key": [record["text_key"]] * len(found)}
-                    yield pa.record_batch(key | dict(zip(names, zip(*found))))
+                for found in rows(record["text"].encode(), record):
+                    key = {k: pa.repeat(pa.scalar(record[k], pa.int64()), len(found[0])) for k in KEY}
+                    yield pa.record_batch(key | dict(zip(names, found)))
 
     return texts.mapInArrow(convert, RUNS)
 
@@ -118,8 +116,11 @@ def named_stretches(texts: DataFrame) -> DataFrame:
     def rows(text: bytes, record: dict) -> Iterator[tuple]:
         for found in stretches(text):
             may = known(shared.value, found[3] >> np.uint64(1))
-            for first, n, at, core in zip(*[column[may].astype(np.int64).tolist() for column in found]):
-                yield first, n, at - first, core, _name(text[first:first + n + MATCH - 1], at - first)
+            first, n, at, core = [column[may].astype(np.int64) for column in found]
+            if len(first):
+                ends, ahead = first + n + MATCH - 1, at - first
+                yield first, n, ahead, core, [_name(text[start:end], distance) for start, end, distance in
+                                              zip(first.tolist(), ends.tolist(), ahead.tolist())]
 
     return _runs(texts, rows)
 
@@ -131,15 +132,17 @@ def named_blocks(texts: DataFrame, width: int) -> DataFrame:
     """
 
     def rows(text: bytes, record: dict) -> Iterator[tuple]:
+        blocks = []
         for run in record["runs"]:
             first, end, at = run["first"], run["first"] + run["n"], run["first"] + run["ahead"]
             while first < end:
                 last = at - (at - first) // width * width
                 core = _name(text[last:last + MATCH - width + 1], at - last, 8)
                 after = min(end, last + 1)
-                yield (first, after - first, at - first, int.from_bytes(core, "little", signed=True),
-                       _name(text[first:after + MATCH - 1], at - first))
+                blocks.append((first, after - first, at - first, int.from_bytes(core, "little", signed=True),
+                               _name(text[first:after + MATCH - 1], at - first)))
                 first = after
+        yield tuple(zip(*blocks))
 
     return _runs(texts, rows)
 
