@@ -1,4 +1,5 @@
 import os
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import Window
@@ -152,3 +153,15 @@ def test_deduplication_goes_on_after_a_restart(spark, odd, scratch_dir):
         part.write.mode("append").parquet(os.path.join(source, "sensor_readings.parquet"))
         run_to_sink(dedup_stream(stream_table(spark, source, "sensor_readings")), sink, ck)
     _same(spark.read.parquet(sink), iot.readings_dedup(raw))
+
+
+def test_state_stores_share_bounded_memory(spark, scratch_dir):
+    from zwatch.streaming import alerts as streams
+
+    seen = []
+    frame = MagicMock(sparkSession=spark)
+    writer = frame.writeStream.format().option().option().outputMode()
+    writer.start.side_effect = lambda: seen.append(
+        spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"))
+    streams.run_to_sink(frame, scratch_dir + "/sink", scratch_dir + "/ck", available_now=False)
+    assert seen == ["true"]
