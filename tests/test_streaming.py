@@ -1,4 +1,5 @@
 import os
+from datetime import timedelta
 from unittest.mock import MagicMock
 
 import pytest
@@ -165,3 +166,24 @@ def test_state_stores_share_bounded_memory(spark, scratch_dir):
         spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"))
     streams.run_to_sink(frame, scratch_dir + "/sink", scratch_dir + "/ck", available_now=False)
     assert seen == ["true"]
+
+
+def test_slices_share_one_pass_for_event_times(spark, scratch_dir):
+    """A slice costs its own write only; rows that come late are found across all slices."""
+    from zwatch.streaming.arrivals import in_order_of_arrival
+
+    rows = spark.range(200).selectExpr(
+        "if(id % 50 = 7, null, timestamp_ntz'2026-03-01' + make_dt_interval(0, 0, id)) received_at",
+        "timestamp_ntz'2026-03-01' + make_dt_interval(0, 0, if(id = 150, 30, id)) event")
+    path = scratch_dir + "/rows.parquet"
+    rows.write.parquet(path)
+    jobs = {}
+    for slices in (2, 12):
+        spark.sparkContext.setJobGroup(f"{scratch_dir} {slices}", "slices")
+        got = in_order_of_arrival(spark.read.parquet(path), f"{scratch_dir}/{slices}", F.col("event"), slices=slices)
+        jobs[slices] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch_dir} {slices}"))
+        _same(spark.read.parquet(got.path), rows)
+        # Rows without an arrival time come first, one of them with minute 157; a later slice has minute 30 or earlier.
+        assert got.lateness >= timedelta(minutes=127)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[12] - jobs[2] <= 2 * 10

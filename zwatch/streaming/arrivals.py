@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of a slice at most, for tables of more than ``MIN_SLICES`` slices, and of a file.
-SLICE_ROWS, FILE_ROWS = 100_000_000, 2_000_000
+SLICE_ROWS, FILE_ROWS = 100_000_000, 500_000
 MIN_SLICES = 4
 
 
@@ -53,16 +53,18 @@ def in_order_of_arrival(raw: DataFrame, path: str, event_time: Column, arrival:
     files = max(1, -(-rows // (slices * FILE_ROWS)))
     shares = [k / slices for k in range(1, slices)]
     cuts = raw.agg(F.percentile_approx(arrival, shares, 10 * slices + 10_000)).first()[0] if shares else []
-    bounds = [None, *sorted(set(cuts or [])), None]
+    cuts = sorted(set(cuts or []))
+    # The slice of a row is the number of cuts before its arrival: one pass finds the event times of all slices.
+    number = sum([F.coalesce(F.col(arrival) > F.lit(cut), F.lit(False)).cast("int") for cut in cuts], F.lit(0))
+    spans = raw.groupBy(number.alias("slice")).agg(F.min(event_time), F.max(event_time)).orderBy("slice").collect()
     latest, lateness = None, timedelta(0)
-    for low, high in zip(bounds, bounds[1:]):
-        above = F.lit(True) if low is None else F.col(arrival) > F.lit(low)
-        below = F.lit(True) if high is None else F.col(arrival) <= F.lit(high)
-        wanted = above & below if low is not None else F.coalesce(below, F.lit(True))
-        part = raw.where(wanted)
-        part.repartition(files).write.mode("append").parquet(path)
-        first, last = part.agg(F.min(event_time), F.max(event_time)).first()
+    for _, first, last in spans:
         if first and latest:
             lateness = max(lateness, latest - first)
         latest = max(filter(None, (latest, last)), default=None)
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        above = F.lit(True) if low is None else F.col(arrival) > F.lit(low)
+        below = F.lit(True) if high is None else F.col(arrival) <= F.lit(high)
+        wanted = above & below if low is not None else F.coalesce(below, F.lit(True))
+        raw.where(wanted).repartition(files).write.mode("append").parquet(path)
     return Arrivals(raw, path, files, lateness)
